@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglode.operators.indexing import dense_index
+from loglode.session import cut_lineage
 
 MAX_LEVELS = 10
 POINTS_PER_BOX = 50_000
@@ -53,24 +54,17 @@ def density_boxes(points: DataFrame, eps: float, max_points: int = POINTS_PER_BO
     shapes, split_dims = _shapes(lower, upper, levels)
     depths = F.array(*[F.lit(k) for k in range(levels + 1)])
 
-    def cell_at(k):
-        # Index of the box along each dimension at depth k; the upper edge of the
-        # data belongs to the last box.
-        cells = []
-        for i in range(dim):
-            n_cells = round((upper[i] - lower[i]) / shapes[k][i]) if shapes[k][i] > 0 else 1
-            idx = F.floor((F.col(features)[i] - F.lit(lower[i])) / F.lit(shapes[k][i] or 1.0)).cast("bigint")
-            cells.append(F.least(F.greatest(idx, F.lit(0)), F.lit(max(n_cells - 1, 0))))
-        return cells
-
     exploded = points.select(id_col, features, F.explode(depths).alias("depth"))
     cell_cols = []
     for i in range(dim):
-        expr = None
-        for k in range(levels + 1):
-            c = cell_at(k)[i]
-            expr = F.when(F.col("depth") == k, c) if expr is None else expr.when(F.col("depth") == k, c)
-        cell_cols.append(expr.alias(f"c{i}"))
+        # Box index along dimension i at each depth; the data's upper edge
+        # belongs to the last box.
+        sides = F.array(*[F.lit(float(shapes[k][i]) or 1.0) for k in range(levels + 1)])
+        last = F.array(*[F.lit(max(round((upper[i] - lower[i]) / shapes[k][i]) - 1, 0) if shapes[k][i] > 0 else 0)
+                         for k in range(levels + 1)])
+        idx = F.floor((F.col(features)[i] - F.lit(lower[i])) / F.element_at(sides, F.col("depth") + 1)).cast("bigint")
+        cell_cols.append(F.least(F.greatest(idx, F.lit(0)), F.element_at(last, F.col("depth") + 1).cast("bigint"))
+                         .alias(f"c{i}"))
     cells = exploded.select(id_col, "depth", *cell_cols).persist()
     keys = [f"c{i}" for i in range(dim)]
     counts = cells.groupBy("depth", *keys).agg(F.count(F.lit(1)).alias("n_points")).persist()
@@ -88,6 +82,7 @@ def density_boxes(points: DataFrame, eps: float, max_points: int = POINTS_PER_BO
         "split", (F.col("depth") < levels) & F.element_at(wide_enough, F.col("depth") + 1)
         & (F.coalesce("max_child", F.lit(0)) >= max_points))
     # A box exists when every ancestor split; walk down from the root.
+    boxes = cut_lineage(boxes)
     existing = boxes.where(F.col("depth") == 0).select("depth", *keys, "n_points", "split")
     leaves = []
     for k in range(levels + 1):
@@ -102,7 +97,8 @@ def density_boxes(points: DataFrame, eps: float, max_points: int = POINTS_PER_BO
         existing = (kids.join(nxt, keys, "left")
                     .select(F.lit(k + 1).alias("depth"), *keys,
                             F.coalesce("n_points", F.lit(0)).alias("n_points"),
-                            F.coalesce("split", F.lit(False)).alias("split"))).persist()
+                            F.coalesce("split", F.lit(False)).alias("split")))
+        existing = cut_lineage(existing)
         if existing.limit(1).count() == 0:
             break
     leaf = leaves[0]
