@@ -9,9 +9,10 @@ from loglode.sources.logs import LOG_SCHEMA
 
 def log_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                max_files_per_trigger: int = 1) -> DataFrame:
-    """Collector rows arriving as Parquet files in ``folder`` (oldest files first)."""
+    """Collector rows arriving as Parquet files anywhere under ``folder`` (oldest files first)."""
     return (spark.readStream.schema(LOG_SCHEMA)
             .option("pathGlobFilter", file_glob)
+            .option("recursiveFileLookup", "true")
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .option("latestFirst", "false")
             .parquet(folder))
