@@ -38,7 +38,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     """``node, component``: component = smallest node id reachable through the edges.
 
     Only nodes that appear in some edge are returned; isolated nodes are
-    their own component.
+    their own component.  Each round refers to the previous edge table
+    several times, so the table is checkpointed every round; otherwise the
+    query plan would grow geometrically with the rounds.
     """
     e = edges.select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b")) \
         .where(F.col("a") != F.col("b")).distinct()
