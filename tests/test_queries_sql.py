@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from loglode.plans import (log_queries, log_queries_sql, point_queries, point_queries_sql, stream_queries,
-                           stream_queries_sql)
+from loglode.plans import (log_queries, log_queries_sql, model_queries, model_queries_sql, point_queries,
+                           point_queries_sql, stream_queries, stream_queries_sql)
 from tests.helpers import assert_same, duck_connection
 
 CASES = [
@@ -56,6 +56,8 @@ CASES = [
     (point_queries.dbscan_predict, point_queries_sql.DBSCAN_PREDICTIONS),
     (point_queries.nn_distance_histogram_csv, point_queries_sql.NN_DISTANCE_HISTOGRAM),
     (point_queries.neighbor_count_histogram_csv, point_queries_sql.NEIGHBOR_COUNT_HISTOGRAM),
+    (model_queries.logs_tfidf_dbscan, model_queries_sql.LINE_DBSCAN),
+    (model_queries.anomalous_log_lines, model_queries_sql.ANOMALOUS_LINES),
     (stream_queries.stream_ingest_log_lines, stream_queries_sql.STREAM_RECORDS),
     (stream_queries.stream_events_per_minute, stream_queries_sql.EVENTS_PER_MINUTE),
     (stream_queries.stream_first_seen_hosts, stream_queries_sql.FIRST_SEEN_HOSTS),
