@@ -71,4 +71,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     partitioning).  Reliable checkpoints survive the loss of executors.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Cache first: a reliable checkpoint writes the data in a second job, which
+    # would otherwise recompute the whole plan.
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
