@@ -1,4 +1,4 @@
-"""Connected components and leader clustering against sequential reference code."""
+"""Connected components and leader clustering against plain sequential code."""
 
 import numpy as np
 

@@ -12,6 +12,9 @@ from loglode.operators.indexing import dense_index
 from loglode.sources import sinks
 
 
+# Log lines, hosts and addresses below are made up for the tests.
+
+
 def test_histogram_edges_and_counts(spark):
     df = spark.createDataFrame([(float(v),) for v in [1, 2, 3, 3, 4, 5, 5, 5, 5, 5, 4, 4, 3]], "v double")
     rows = histogram.equal_width(df, "v", 4).orderBy("bucket").collect()

@@ -9,6 +9,9 @@ from loglode.streaming.sources import log_stream
 AS_OF = "2026-01-05 00:00:00"
 
 
+# The collector rows below (hosts, users, messages) are made up for the tests.
+
+
 def _write_batch(spark, folder, name, rows):
     df = spark.createDataFrame(rows, "line_id long, file_path string, received_at timestamp, line string")
     df.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, name))

@@ -53,6 +53,9 @@ def test_letter_words_example(spark):
     assert got[1] == ["a", "b", "ok"]
 
 
+# The log lines, hosts and addresses in these tests are made up for the tests.
+
+
 def test_pieces_and_message_tokens(spark):
     rows = [("Jul  6 04:02:01 10.0.0.1 sshd[101]: Failed  x  ",), ("  Jul 6 04:02:01 host msg",),
             ("Dec\t28\t00:03:53 h k",), ("",)]
