@@ -153,15 +153,12 @@ def summed_embeddings(words: DataFrame, vectors: DataFrame, dim: int,
     no known word get a zero vector.  The per-line sum is a grouped
     aggregate of element-wise sums, so no line's words are collected.
     """
-    exploded = words.select("line_id", F.explode("words").alias("term"))
-    known = exploded.join(vectors.select("term", F.col(vector_col).alias("_v")), "term")
+    exploded = words.select("line_id", F.explode_outer("words").alias("term"))
+    known = exploded.join(vectors.select("term", F.col(vector_col).alias("_v")), "term", "left")
     sums = known.groupBy("line_id").agg(
-        *[F.sum(F.col("_v")[j]).alias(f"_e{j}") for j in range(dim)])
-    summed = sums.select("line_id", F.array(*[F.col(f"_e{j}").cast("double") for j in range(dim)])
-                         .alias("embedding"))
-    zero = F.array(*[F.lit(0.0) for _ in range(dim)])
-    return (words.select("line_id").join(summed, "line_id", "left")
-            .select("line_id", F.coalesce("embedding", zero).alias("embedding")))
+        *[F.coalesce(F.sum(F.col("_v")[j]), F.lit(0.0)).alias(f"_e{j}") for j in range(dim)])
+    return sums.select("line_id", F.array(*[F.col(f"_e{j}").cast("double") for j in range(dim)])
+                       .alias("embedding"))
 
 
 def log_idf(n_lines: int, df: int) -> float:

@@ -30,11 +30,21 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Measure:
-    """A distance measure on fixed-length coordinate arrays."""
+    """A distance measure on fixed-length coordinate arrays.
+
+    Built-in measures are named.  A custom one passes ``function`` (two
+    array columns and the dimension to a distance column, built from
+    Spark functions) and must dominate coordinate differences
+    (|a_i − b_i| ≤ d(a, b), true of every Lp norm), which is what makes the
+    coordinate grid exact for it.
+    """
 
     name: str
+    function: object = None
 
     def distance(self, a: Column, b: Column, dim: int) -> Column:
+        if self.function is not None:
+            return self.function(a, b, dim)
         diffs = [F.abs(a[i] - b[i]) for i in range(dim)]
         if self.name == "euclidean":
             return F.sqrt(_sum([d * d for d in diffs]))
@@ -54,7 +64,7 @@ class Measure:
 
     def grid(self, f: Column, radius: float, dims: Sequence[int]) -> tuple[list[Column], list[Column]]:
         """(offsettable cell coordinates, fixed keys) for the gridded dimensions."""
-        if self.name in ("euclidean", "manhattan", "chebyshev"):
+        if self.function is not None or self.name in ("euclidean", "manhattan", "chebyshev"):
             return [F.floor(f[i] / F.lit(radius)) for i in dims], []
         if self.name == "sq_euclidean":
             side = math.sqrt(radius)
@@ -87,6 +97,11 @@ def measure_of(m: str | Measure) -> Measure:
     return m if isinstance(m, Measure) else MEASURES[m]
 
 
+def custom_measure(name: str, function) -> Measure:
+    """A measure from ``function(a, b, dim) -> Column``; it must satisfy |a_i − b_i| ≤ d(a, b)."""
+    return Measure(name, function)
+
+
 def widest_dims(df: DataFrame, dim: int, features: str = "features", m: int = 3) -> list[int]:
     """The ``m`` dimensions with the largest spread (one aggregate over the data)."""
     if dim <= m:

@@ -198,7 +198,8 @@ def score_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
     words = _words(spark, data_dir)
     vocab = features.vocabulary(features.word_counts(words))
-    scored = score_by_weights(words, stand_in_topic_weights(vocab), STAND_IN_TOPICS)
+    scored = score_by_weights(words, stand_in_topic_weights(vocab), STAND_IN_TOPICS,
+                              terms_hint=features.VOCABULARY_SIZE)
     return scored.select("line_id", "topic", F.col("score").cast("bigint").alias("score"))
 
 

@@ -145,3 +145,23 @@ def test_approximate_pairs_are_true_and_most(spark):
     assert got <= set(want)
     assert len(got) >= 0.9 * len(want)
     assert F is not None
+
+
+def test_custom_measure_uses_the_grid(spark):
+    from loglode.operators.neighbors import custom_measure
+
+    def l3(a, b, dim):
+        total = F.lit(0.0)
+        for i in range(dim):
+            total = total + F.pow(F.abs(a[i] - b[i]), 3)
+        return F.pow(total, 1.0 / 3)
+
+    rng = np.random.default_rng(8)
+    xy = rng.uniform(0, 2, size=(200, 2))
+    pts = frame(spark, list(enumerate(xy.tolist())))
+    a, b = pts.withColumnRenamed("point_id", "a"), pts.withColumnRenamed("point_id", "b")
+    got = {(r["a"], r["b"]) for r in neighbors.distance_pairs(a, b, 0.2, custom_measure("l3", l3), 2, "a", "b",
+                                                                 same_table=True).collect()}
+    want = {(i, j) for i, j in itertools.combinations(range(len(xy)), 2)
+            if (np.abs(xy[i] - xy[j]) ** 3).sum() ** (1 / 3) <= 0.2}
+    assert got == want
