@@ -15,7 +15,7 @@ from pyspark.ml.feature import Word2Vec
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglode.operators import centroids, dbscan, features, graph, leader, neighbors, topics
+from loglode.operators import centroids, dbscan, features, leader, linkage, neighbors, topics
 from loglode.plans import log_queries
 from loglode.plans.jobs import export_labelled
 from loglode.sources import sinks
@@ -60,11 +60,10 @@ def sparse_distance_pairs(spark: SparkSession, data_dir: str, threshold: float =
 def tfidf_linkage_components(spark: SparkSession, data_dir: str, threshold: float = LINK_THRESHOLD) -> DataFrame:
     """Single-linkage groups of lines (squared distance below the threshold), named by smallest line_id."""
     vectors, distinct = _distinct(spark, data_dir)
-    pairs = sparse_distance_pairs(spark, data_dir, threshold).select(F.col("vec_a").alias("src"),
-                                                                     F.col("vec_b").alias("dst"))
-    comps = graph.connected_components(pairs).withColumnRenamed("node", "vec_id")
-    per_vec = distinct.select("vec_id", "tf").join(comps, "vec_id", "left").select(
-        "tf", F.coalesce("component", "vec_id").alias("component_id"))
+    nodes = distinct.select(F.col("vec_id").alias("node"), F.col("tfidf").alias("features"))
+    comps = linkage.linkage_components(nodes, threshold, TFIDF_DIM)
+    per_vec = distinct.select(F.col("vec_id").alias("node"), "tf").join(comps, "node").select(
+        "tf", F.col("component").alias("component_id"))
     return vectors.join(per_vec, "tf").select("line_id", "component_id")
 
 

@@ -66,3 +66,31 @@ def test_leader_rounds_match_sequential(spark):
                                       sum((x - y) ** 2 for x, y in zip(pts[a], pts[b])) < 4.0], "src long, dst long")
     rounds = leader.leader_clusters(nodes.select("node"), by_edges).collect()
     assert {r["node"]: r["cluster_id"] for r in rounds} == want
+
+
+def test_linkage_components_match_union_find(spark):
+    from loglode.operators.linkage import linkage_components
+
+    rng = np.random.default_rng(12)
+    centres = rng.uniform(0, 20, size=(12, 2))
+    pts = np.vstack([c + rng.normal(0, 0.6, size=(25, 2)) for c in centres] + [rng.uniform(0, 20, size=(40, 2))])
+    ids = rng.permutation(len(pts)) * 3 + 1
+    nodes = spark.createDataFrame([(int(i), [float(x) for x in p]) for i, p in zip(ids, pts)],
+                                  "node long, features array<double>")
+    for radius_sq in (0.36, 1.0, 4.0):
+        got = dict(linkage_components(nodes, radius_sq, 2).collect())
+        edges = [(int(ids[i]), int(ids[j])) for i in range(len(pts)) for j in range(i + 1, len(pts))
+                 if ((pts[i] - pts[j]) ** 2).sum() < radius_sq]
+        parent = {int(i): int(i) for i in ids}
+
+        def find(a):
+            while parent[a] != a:
+                parent[a] = parent[parent[a]]
+                a = parent[a]
+            return a
+
+        for a, b in edges:
+            ra, rb = find(a), find(b)
+            if ra != rb:
+                parent[max(ra, rb)] = min(ra, rb)
+        assert got == {int(i): find(int(i)) for i in ids}
