@@ -71,9 +71,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     partitioning).  Reliable checkpoints survive the loss of executors.
     """
     checkpoint_root(df.sparkSession)
-    # Cache first: a reliable checkpoint writes the data in a second job, which
-    # would otherwise recompute the whole plan.
-    cached = df.persist()
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+    # The write job after the eager count reuses the shuffle files of the
+    # count job, so only the steps after the last shuffle run twice; caching
+    # first measured slower, since it stores one more full copy.
+    return df.checkpoint(eager=True)
