@@ -279,8 +279,9 @@ def label_counts_per_hour(spark: SparkSession, data_dir: str, as_of: str = COLLE
     """Lines and distinct hosts per program and UTC hour (valid headers only)."""
     lines = labels.program_clusters(long_lines(spark, data_dir))
     h = lines.select("program", parse_header("line", as_of).alias("_h")).where(F.col("_h.event_time").isNotNull())
-    hourly = h.select("program", F.date_trunc("hour", F.col("_h.event_time")).alias("hour"),
-                      F.col("_h.host").alias("host"))
+    # Truncate on epoch seconds so the hour is a UTC hour whatever the session time zone.
+    hour = F.timestamp_seconds(F.floor(F.col("_h.epoch") / 3600) * 3600)
+    hourly = h.select("program", hour.alias("hour"), F.col("_h.host").alias("host"))
     return hourly.groupBy("program", "hour").agg(F.count(F.lit(1)).alias("n_lines"),
                                                  F.countDistinct("host").alias("n_hosts"))
 
