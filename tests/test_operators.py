@@ -125,3 +125,30 @@ def test_heavy_terms_bounds(spark):
             assert w not in got
     for w, est in got.items():
         assert abs(true[w] - est) <= 0.005 * total
+
+
+def test_density_boxes_laws(spark):
+    from loglode.operators import boxes
+
+    rng = np.random.default_rng(6)
+    xy = np.vstack([rng.normal(0, 0.2, size=(600, 2)), rng.uniform(-5, 5, size=(200, 2)), [[5.0, 5.0], [-5.0, -5.0]]])
+    pts = spark.createDataFrame([(i, [float(a), float(b)]) for i, (a, b) in enumerate(xy)],
+                                "point_id long, features array<double>")
+    leaves, assignment = boxes.density_boxes(pts, eps=0.05, max_points=100, levels=8)
+    rows = leaves.collect()
+    assert sum(r["n_points"] for r in rows) == len(xy)
+    got = {r["point_id"]: r["box_id"] for r in assignment.collect()}
+    assert len(got) == len(xy)
+    by_id = {r["box_id"]: r for r in rows}
+    lo, hi = xy.min(axis=0), xy.max(axis=0)
+    area = sum((r["upper"][0] - r["lower"][0]) * (r["upper"][1] - r["lower"][1]) for r in rows)
+    assert abs(area - (hi[0] - lo[0]) * (hi[1] - lo[1])) < 1e-6
+    for pid, box in got.items():
+        r = by_id[box]
+        for d in range(2):
+            assert r["lower"][d] - 1e-9 <= xy[pid][d] <= r["upper"][d] + 1e-9
+    counts = {}
+    for box in got.values():
+        counts[box] = counts.get(box, 0) + 1
+    assert all(counts.get(b, 0) == r["n_points"] for b, r in by_id.items())
+    assert max(r["depth"] for r in rows) > 0
