@@ -7,7 +7,6 @@ functions; ``pyspark.ml`` vectors appear only where a fit needs them.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -159,8 +158,3 @@ def summed_embeddings(words: DataFrame, vectors: DataFrame, dim: int,
         *[F.coalesce(F.sum(F.col("_v")[j]), F.lit(0.0)).alias(f"_e{j}") for j in range(dim)])
     return sums.select("line_id", F.array(*[F.col(f"_e{j}").cast("double") for j in range(dim)])
                        .alias("embedding"))
-
-
-def log_idf(n_lines: int, df: int) -> float:
-    """Reference formula of one IDF weight, for checks."""
-    return math.log((n_lines + 1) / (df + 1))

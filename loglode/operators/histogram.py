@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +48,3 @@ def equal_width(df: DataFrame, value_col: str, num_buckets: int = DEFAULT_BUCKET
                             (lo_c + (F.col("bucket") + 1) * w_c).alias("upper"))
     return (edges.join(counts, "bucket", "left")
             .select("bucket", "lower", "upper", F.coalesce("count", F.lit(0)).alias("count")))
-
-
-def is_finite(x: float) -> bool:
-    return not (math.isnan(x) or math.isinf(x))

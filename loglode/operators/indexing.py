@@ -23,10 +23,11 @@ _POSITION_BITS = 33
 def dense_index(df: DataFrame, order_by: Sequence[str | Column], index_col: str = "row_index",
                 num_partitions: int | None = None) -> DataFrame:
     """Add ``index_col``: 0 … N−1 in the order of ``order_by`` (make it a total order)."""
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    ordered = cut_lineage(df.repartitionByRange(n, *cols).sortWithinPartitions(*cols))
+    # Without an explicit count AQE may merge neighbouring ranges, which keeps
+    # them contiguous and in order.
+    ranged = df.repartitionByRange(num_partitions, *cols) if num_partitions else df.repartitionByRange(*cols)
+    ordered = cut_lineage(ranged.sortWithinPartitions(*cols))
     tagged = ordered.withColumn("_mid", F.monotonically_increasing_id())
     tagged = tagged.withColumn("_part", F.shiftright("_mid", _POSITION_BITS).cast("int"))
     counts = dict(tagged.groupBy("_part").count().collect())
