@@ -34,10 +34,24 @@ DEDUP_HORIZON = "7 days"
 LATENESS = "4 days"
 
 
-def _start(df: DataFrame, writer, checkpoint: str, mode: str, once: bool) -> StreamingQuery:
+def _start(df: DataFrame, writer, checkpoint: str, mode: str, once: bool,
+           state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query; its state is split into ``state_partitions`` parts (default: the cluster's cores).
+
+    Spark fixes the number of state partitions when a query first starts and
+    keeps it in the checkpoint, so the session setting is changed only while
+    starting and then restored.
+    """
+    spark = df.sparkSession
+    parts = state_partitions or max(1, spark.sparkContext.defaultParallelism)
     w = df.writeStream.outputMode(mode).foreachBatch(writer).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if once else w.trigger(processingTime="30 seconds")
-    return w.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        return w.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def _parsed(stream: DataFrame, as_of: str) -> DataFrame:
