@@ -47,9 +47,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     e = cut_lineage(e)
     while True:
         e = cut_lineage(_small_star(_large_star(e)))
-        # Converged when no parent is itself a child: every edge points at a star centre.
-        bad = e.select(F.col("b").alias("a")).join(e.select("a").distinct(), "a", "left_semi").limit(1).count()
-        if bad == 0:
+        # Converged when every child has one parent and no parent is itself a child: a set of stars.
+        children = e.groupBy("a").agg(F.count("*").alias("parents"))
+        single = children.where("parents > 1").isEmpty()
+        if single and e.select(F.col("b").alias("a")).join(children, "a", "left_semi").isEmpty():
             break
     centres = e.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
     members = e.select(F.col("a").alias("node"), F.col("b").alias("component"))
