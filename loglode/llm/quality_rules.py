@@ -92,9 +92,13 @@ def quality(docs: DataFrame, text_col: str = "text", min_kept: float = MIN_KEPT)
          .withColumn("n_dup_lines", (F.size("filled") - F.size(F.array_distinct("filled"))).cast("long"))
          .withColumn("clean_text", F.array_join(F.filter("lines", lambda x: ~line_fails(x)), "\n")))
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
-    return (d.withColumn("base_failed", base_failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.length("clean_text") >= min_kept * F.length(text)))
-            .drop("words", "lines", "filled"))
+    good = ~base_failed & (F.length("clean_text") >= min_kept * F.length(text))
+    verdict = F.struct("clean_text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                       base_failed.alias("base_failed"), good.alias("kept"))
+    # Unpacked by a generator: the optimizer would copy the whole computation into a filter on the verdict,
+    # and sorted triples into the loop over them.
+    others = [c for c in docs.columns if c not in d.select(verdict.alias("v")).schema["v"].dataType.names]
+    return d.select(*others, F.inline(F.array(verdict)))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
