@@ -78,10 +78,11 @@ def survival(similarity: float, depth: int) -> float:
 def choose_paths(n_docs: int, similarity: float, recall: float, seed: int) -> np.ndarray:
     """Minwise functions that each path of each tree branches on: an array (paths, depth + EXTRA_LEVELS).
 
-    The depth is the one at which unrelated documents, agreeing on one token
-    in twenty, are few to a node.
+    The depth is the one at which a node holds some dozens of unrelated
+    documents, which agree on about one token in twenty.  Deeper trees would
+    need more paths for the same recall.
     """
-    depth = max(1, int(np.ceil(np.log(max(n_docs, 2) / 512) / np.log(20))) + 1)
+    depth = max(1, int(np.ceil(np.log(max(n_docs, 2) / 64) / np.log(20))))
     trees = int(np.ceil(np.log(1 - recall) / np.log(1 - survival(similarity, depth))))
     rng = np.random.default_rng(seed)
     paths = []
