@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +58,17 @@ def maybe_member(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (table[low >> np.uint64(6)] >> (low & np.uint64(63))) & np.uint64(1) == 1
 
 
+def bounded(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of about ``most_bytes`` of ``column``, for work that needs many times a text's memory."""
+    for batch in batches:
+        size = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(size, dtype=np.int64) // most_bytes
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        for a, b in zip(cuts, cuts[1:]):
+            if b > a:
+                yield batch.slice(a, b - a)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every input bit reaches the high and the low bits."""
     x = (x ^ (x >> np.uint64(32))) * _MIX

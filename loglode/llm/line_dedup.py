@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglode.llm.common import maybe_member, membership_bits, mix, stored, word_ids
+from loglode.llm.common import bounded, maybe_member, membership_bits, mix, stored, word_ids
 
 #: Shorter lines may repeat: headings, bullets, answers.
 MIN_WORDS = 5
@@ -114,21 +114,34 @@ def _near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = Lines(batch.column("text").cast(pa.binary()).to_pylist(), cache.value, MIN_NEAR_WORDS - 1)
-            at = np.flatnonzero(maybe_member(halves.value, own.halves()).any(axis=1))
+            keys = batch.column("halves").flatten().to_numpy().reshape(-1, 4)
+            yield batch.drop_columns("halves").filter(pa.array(maybe_member(halves.value, keys).any(axis=1)))
+
+    firsts = stored(lines.where(F.col("n_words") >= MIN_NEAR_WORDS - 1).select("hash_a", "hash_b", "id", "line", "halves")
+                    .mapInArrow(candidates, "hash_a long, hash_b long, id long, line int")
+                    .groupBy("hash_a", "hash_b").agg(F.min(F.struct("id", "line")).alias("first"))
+                    .select("*", F.col("first.id").bitwiseXOR(F.shiftleft(F.col("first.line").cast("long"), 17)).alias("place")),
+                    "near-candidates")
+    places = spark.sparkContext.broadcast(membership_bits(firsts, "place"))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "text", 8 << 20):
+            texts = [t.split(b"\n") if t else [] for t in batch.column("text").cast(pa.binary()).to_pylist()]
+            count = np.array([len(t) for t in texts], np.int64)
+            row = np.repeat(np.arange(len(texts)), count)
+            line = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+            at = np.flatnonzero(maybe_member(places.value, batch.column("id").to_numpy()[row] ^ (line << 17)))
             yield pa.RecordBatch.from_arrays(
-                [_long(own.stretch(own.start, own.end, b)[at]) for b in (0, 1)]
-                + [batch.column("id").take(pa.array(own.row[at])), pa.array(own.number[at]),
-                   pa.array([own.text[k] for k in at], pa.binary())],
-                names=["hash_a", "hash_b", "id", "line", "text"])
+                [batch.column("id").take(pa.array(row[at])), pa.array(line[at].astype(np.int32)),
+                 pa.array([texts[row[k]][line[k]] for k in at], pa.binary())], names=["id", "line", "text"])
 
-    near = stored(docs.mapInArrow(candidates, "hash_a long, hash_b long, id long, line int, text binary")
-                  .groupBy("hash_a", "hash_b").agg(F.min(F.struct("id", "line")).alias("first"), F.first("text").alias("text")),
-                  "near-candidates")
+    picked = docs.mapInArrow(pick, "id long, line int, text binary").dropDuplicates(["id", "line"])
+    near = stored(firsts.drop("place").withColumn("id", F.col("first.id")).withColumn("line", F.col("first.line"))
+                  .join(picked, ["id", "line"]).drop("id", "line"), "near-texts")
 
     def emit(wanted=None):
         def variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in bounded(batches, "text", 1 << 20):
                 own = Lines(batch.column("text").to_pylist(), cache.value, 0)
                 key, line = own.variants()
                 if wanted:
@@ -161,7 +174,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     cache = spark.sparkContext.broadcast({})
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches, "text"):
             own = Lines(batch.column("text").cast(pa.binary()).to_pylist(), cache.value, MIN_WORDS)
             halves = pa.ListArray.from_arrays(pa.array(np.arange(len(own.row) + 1, dtype=np.int32) * 4),
                                               _long(own.halves().reshape(-1)))
@@ -200,7 +213,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     dropped = repeated_lines(docs, id_col, text_col).select(F.col("id").alias("_id"), F.col("dropped").alias("_dropped"))
     joined = docs.join(dropped, F.col(id_col) == F.col("_id"), "left")
-    return (joined.withColumn(text_col, without(F.col(text_col), F.col("_dropped")))
+    return (joined.withColumn(text_col, F.coalesce(
+                without(F.when(F.col("_dropped").isNotNull(), F.col(text_col)), F.col("_dropped")), F.col(text_col)))
             .withColumn("n_dropped", F.coalesce(F.size("_dropped"), F.lit(0)).cast("long")).drop("_id", "_dropped"))
 
 
