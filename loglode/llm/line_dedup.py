@@ -147,14 +147,17 @@ def _near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
                 if wanted:
                     keep = maybe_member(wanted.value, key)
                     key, line = key[keep], line[keep]
-                kept = batch.select(["hash_a", "hash_b", "first"]).take(pa.array(own.row[line]))
+                kept = batch.select(["hash_a", "hash_b", "first"] if wanted else []).take(pa.array(own.row[line]))
                 yield pa.RecordBatch.from_arrays([_long(key), *kept.columns], names=["variant", *kept.schema.names])
-        return near.mapInArrow(variants, "variant long, hash_a long, hash_b long, first struct<id: long, line: int>")
+        details = ", hash_a long, hash_b long, first struct<id: long, line: int>" if wanted else ""
+        return near.mapInArrow(variants, "variant long" + details)
 
-    met = stored(emit().groupBy("variant").agg(F.min("first").alias("earliest"), F.count("*").alias("n"))
-                 .where("n > 1").drop("n"), "equal-variants")
+    # Most variants are met by nothing: count bare keys first, then look at the lines behind those that meet.
+    met = stored(emit().groupBy("variant").count().where("count > 1").select("variant"), "equal-variants")
     wanted = spark.sparkContext.broadcast(membership_bits(met, "variant"))
-    pairs = emit(wanted).join(met, "variant").where("earliest < first").select("hash_a", "hash_b", "earliest").distinct()
+    meeting = stored(emit(wanted), "meeting-lines")
+    earliest = meeting.groupBy("variant").agg(F.min("first").alias("earliest"))
+    pairs = meeting.join(earliest, "variant").where("earliest < first").select("hash_a", "hash_b", "earliest").distinct()
 
     @F.pandas_udf("boolean")
     def close(a: pd.Series, b: pd.Series) -> pd.Series:
