@@ -15,10 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglode.llm.common import CACHED_WORD_BYTES, CACHED_WORDS, maybe_member, membership_bits, mix, stored, word_ids
+from loglode.llm.common import CACHED_WORD_BYTES, CACHED_WORDS, maybe_member, membership_bits, mix, stored
 
 #: Template tokens in a window; items with fewer tokens are one window, down to MIN_WINDOW.
 WINDOW = 8
@@ -38,7 +39,7 @@ UNITS = frozenset("""mm cm m km in ft yd mi inch inches foot feet yard yards mil
 _NUMBER = re.compile(r"[$€£]?[-+]?\d[\d.,:/]*%?")
 _EDGES = "\"'“”‘’«»()[]{}<>.,;:!?…*_-–—|"
 _WORD, _TITLE, _NUM, _UNIT, _NONE = range(5)
-_PLACE = {_TITLE: b"\x00name", _NUM: b"\x00number", _UNIT: b"\x00unit"}
+_PLACE = {k: xxhash.xxh3_64_intdigest(name) for k, name in ((_TITLE, b"\0name"), (_NUM, b"\0number"), (_UNIT, b"\0unit"))}
 
 
 def _analyse(token: str) -> tuple[bytes, int, bool]:
@@ -56,29 +57,29 @@ def _analyse(token: str) -> tuple[bytes, int, bool]:
 class Template:
     """Template tokens of one text: ids, which of them are placeholders, and the words themselves."""
 
-    def __init__(self, text: str | None, tokens: dict, cache: dict[bytes, int]):
+    def __init__(self, text: str | None, codes: dict[str, int], ids: dict[str, int]):
         parts = text.split() if text else []
-        new = set(parts).difference(tokens)
+        new = set(parts).difference(codes)
         if new:
-            if len(tokens) > CACHED_WORDS:
-                tokens.clear()
+            if len(codes) > CACHED_WORDS:
+                codes.clear()
+                ids.clear()
                 new = set(parts)
-            tokens.update((t, _analyse(t)) for t in new)
-        found = list(map(tokens.__getitem__, parts))
+            for t in new:
+                core, kind, end = _analyse(t)
+                codes[t], ids[t] = kind + 8 * end, xxhash.xxh3_64_intdigest(core)
+        code = np.fromiter(map(codes.__getitem__, parts), np.int8, len(parts))
+        own = np.fromiter(map(ids.__getitem__, parts), np.uint64, len(parts))
         for t in new:
             if len(t) > CACHED_WORD_BYTES:
-                del tokens[t]
-        kind = np.fromiter((f[1] for f in found), np.int8, len(found))
-        ends = np.fromiter((f[2] for f in found), bool, len(found))
-        kept = np.flatnonzero(kind != _NONE)
-        starts = np.r_[True, ends[:-1]][:len(kind)][kept]
-        kind = kind[kept]
+                del codes[t], ids[t]
+        kind, starts = code % 8, np.r_[True, code[:-1] >= 8][:len(code)]
+        self.parts, self.kept = parts, np.flatnonzero(kind != _NONE)
+        kind, starts, self.ids = kind[self.kept], starts[self.kept], own[self.kept]
         after_number = np.r_[False, kind[:-1] == _NUM][:len(kind)]
         kind[(kind == _UNIT) & ~after_number | (kind == _TITLE) & starts] = _WORD
-        self.words = [found[k][0] for k in kept]
-        self.ids = word_ids(self.words, cache)
         for k, name in _PLACE.items():
-            self.ids[kind == k] = word_ids([name], cache)[0]
+            self.ids[kind == k] = name
         self.slot = kind != _WORD
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -94,7 +95,7 @@ class Template:
         return mix(h[at]), at
 
     def values(self, start: int, size: int) -> list[bytes]:
-        return [self.words[k] for k in range(start, start + size) if self.slot[k]]
+        return [_analyse(self.parts[self.kept[k]])[0] for k in range(start, start + size) if self.slot[k]]
 
 
 def _windows(texts: DataFrame, sizes: list[int] | None, wanted=None) -> DataFrame:
