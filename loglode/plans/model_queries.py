@@ -166,8 +166,7 @@ def logs_word2vec_kmeans(spark: SparkSession, data_dir: str, output_dir: str | N
     _, emb = _embedded(spark, data_dir)
     distinct = emb.groupBy("embedding").agg(F.count(F.lit(1)).alias("n_lines")).persist()
     model = centroids.fit_kmeans(distinct, k=k, seed=SEED, vector_col="embedding")
-    assigned = centroids.assign_with_model(distinct, model, "embedding").select("embedding", "cluster_id")
-    clustered = emb.join(assigned, "embedding").select("line_id", "line", "cluster_id")
+    clustered = centroids.assign_with_model(emb, model, "embedding").select("line_id", "line", "cluster_id")
     out = None if output_dir is None else os.path.join(output_dir, "clusters-word2Vec")
     return export_labelled(clustered, log_queries.stop_words(spark, data_dir), log_queries.COLLECTED_AT,
                            output_dir=out, metric="logs.word2vec")
@@ -231,6 +230,8 @@ def logs_lda_em(spark: SparkSession, data_dir: str, output_dir: str | None = Non
         summary = features.corpus_summary(words, vocab)
         summary.write.mode("overwrite").parquet(os.path.join(output_dir, "corpus"))
         topics.describe_topics(model, vocab).write.mode("overwrite").parquet(os.path.join(output_dir, "topics"))
+        fit = docs.agg(F.count(F.lit(1)).alias("n_documents")).withColumn("log_likelihood", F.lit(model.trainingLogLikelihood()))
+        fit.write.mode("overwrite").parquet(os.path.join(output_dir, "fit"))
     return _export_topics(spark, data_dir, clustered, output_dir, "clusters-lda", "logs.lda")
 
 

@@ -31,7 +31,7 @@ def stream_ingest_log_lines(spark: SparkSession, data_dir: str, work_dir: str |
                             as_of: str = log_queries.COLLECTED_AT) -> DataFrame:
     """Clean records of arriving lines, once per line_id, bad lines quarantined."""
     out, ckpt = _dirs(spark, "stream-ingest", work_dir)
-    jobs.ingest(log_stream(spark, data_dir, "log_lines.parquet"), as_of, out, ckpt).awaitTermination()
+    jobs.ingest(log_stream(spark, f"{data_dir}/log_lines.parquet"), as_of, out, ckpt).awaitTermination()
     return jobs.read_records(spark, out).select("line_id", "event_time", "host", "message", "received_at")
 
 
@@ -39,7 +39,7 @@ def stream_events_per_minute(spark: SparkSession, data_dir: str, work_dir: str |
                              as_of: str = log_queries.COLLECTED_AT) -> DataFrame:
     """Lines per host and one-minute event-time window, late lines included."""
     out, ckpt = _dirs(spark, "stream-minutes", work_dir)
-    jobs.events_per_minute(log_stream(spark, data_dir, "log_lines.parquet"), as_of, out, ckpt).awaitTermination()
+    jobs.events_per_minute(log_stream(spark, f"{data_dir}/log_lines.parquet"), as_of, out, ckpt).awaitTermination()
     return jobs.read_events_per_minute(spark, out)
 
 
@@ -47,7 +47,7 @@ def stream_first_seen_hosts(spark: SparkSession, data_dir: str, work_dir: str |
                             as_of: str = log_queries.COLLECTED_AT) -> DataFrame:
     """First event time, first arrival time and line count of each host."""
     out, ckpt = _dirs(spark, "stream-hosts", work_dir)
-    jobs.first_seen_hosts(log_stream(spark, data_dir, "log_lines.parquet"), as_of, out, ckpt).awaitTermination()
+    jobs.first_seen_hosts(log_stream(spark, f"{data_dir}/log_lines.parquet"), as_of, out, ckpt).awaitTermination()
     return jobs.read_first_seen_hosts(spark, out)
 
 
@@ -56,5 +56,5 @@ def stream_score_lines(spark: SparkSession, data_dir: str, work_dir: str | None
     vectors, idf = features.tfidf_vectors(log_queries.long_lines(spark, data_dir))
     cents = centroids.first_distinct_vectors(features.distinct_vectors(vectors), log_queries.STAND_IN_CENTROIDS)
     out, ckpt = _dirs(spark, "stream-score", work_dir)
-    jobs.score_lines(log_stream(spark, data_dir, "holdout_lines.parquet"), idf, cents, out, ckpt).awaitTermination()
+    jobs.score_lines(log_stream(spark, f"{data_dir}/holdout_lines.parquet"), idf, cents, out, ckpt).awaitTermination()
     return jobs.read_scores(spark, out)

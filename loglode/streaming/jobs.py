@@ -29,9 +29,9 @@ from loglode.streaming.sinks import batch_writer, latest_per_key, read_batches
 RECORD_SCHEMA = ("line_id bigint, event_time timestamp, host string, message string, line string, "
                  "received_at timestamp")
 QUARANTINE_SCHEMA = "line_id bigint, line string, received_at timestamp, reason string"
-# Re-delivered copies are expected within this time of the first copy.
-DEDUP_HORIZON = "7 days"
 LATENESS = "4 days"
+# Ids of all lines seen are kept for as long as a stream runs, so they live on disk, not on the heap.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _start(df: DataFrame, writer, checkpoint: str, mode: str, once: bool,
@@ -39,29 +39,31 @@ def _start(df: DataFrame, writer, checkpoint: str, mode: str, once: bool,
     """Start a query; its state is split into ``state_partitions`` parts (default: the cluster's cores).
 
     Spark fixes the number of state partitions when a query first starts and
-    keeps it in the checkpoint, so the session setting is changed only while
+    keeps it in the checkpoint, so the session settings are changed only while
     starting and then restored.
     """
     spark = df.sparkSession
     parts = state_partitions or max(1, spark.sparkContext.defaultParallelism)
     w = df.writeStream.outputMode(mode).foreachBatch(writer).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if once else w.trigger(processingTime="30 seconds")
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    wanted = {"spark.sql.shuffle.partitions": str(parts), "spark.sql.streaming.stateStore.providerClass": STATE_STORE}
+    previous = {key: spark.conf.get(key) for key in wanted}
     try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
         return w.start()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
 
 
 def _parsed(stream: DataFrame, as_of: str) -> DataFrame:
     return stream.withColumn("_h", parse_header("line", as_of))
 
 
-def ingest(stream: DataFrame, as_of: str, output_dir: str, checkpoint: str, once: bool = True,
-           dedup_horizon: str = DEDUP_HORIZON) -> StreamingQuery:
-    """Append clean records to ``output_dir/records`` and bad lines to ``output_dir/quarantine``."""
-    unique = stream.withWatermark("received_at", dedup_horizon).dropDuplicatesWithinWatermark(["line_id"])
+def ingest(stream: DataFrame, as_of: str, output_dir: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Append clean records to ``output_dir/records`` and bad lines to ``output_dir/quarantine``, however late they come."""
+    unique = stream.dropDuplicates(["line_id"])
     parsed = _parsed(unique, as_of)
     reason = (F.when(F.col("line").isNull(), F.lit("null"))
               .when(F.trim(F.col("line"), F.lit(text.WHITESPACE_CHARS)) == "", F.lit("empty"))
@@ -85,10 +87,12 @@ def read_records(spark: SparkSession, output_dir: str) -> DataFrame:
     return read_batches(spark, os.path.join(output_dir, "records"), RECORD_SCHEMA).drop("batch_id")
 
 
-def _valid_events(stream: DataFrame, as_of: str, lateness: str) -> DataFrame:
+def _valid_events(stream: DataFrame, as_of: str, lateness: str | None = None) -> DataFrame:
     parsed = _parsed(stream.where(F.col("line").isNotNull()), as_of)
     good = parsed.where(F.col("_h.event_time").isNotNull()).select(
         "line_id", "received_at", F.col("_h.event_time").alias("event_time"), F.col("_h.host").alias("host"))
+    if lateness is None:
+        return good.dropDuplicates(["line_id"])
     # Copies of a line share its header time, so one event-time watermark
     # serves both the de-duplication and the aggregation after it.
     return good.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["line_id"])
@@ -108,10 +112,9 @@ def read_events_per_minute(spark: SparkSession, output_dir: str) -> DataFrame:
     return latest_per_key(updates, ["host", "window_start"], ["n_lines"])
 
 
-def first_seen_hosts(stream: DataFrame, as_of: str, output_dir: str, checkpoint: str, once: bool = True,
-                     lateness: str = LATENESS) -> StreamingQuery:
+def first_seen_hosts(stream: DataFrame, as_of: str, output_dir: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Update-mode first event, first arrival and line count per host."""
-    agg = _valid_events(stream, as_of, lateness).groupBy("host").agg(
+    agg = _valid_events(stream, as_of).groupBy("host").agg(
         F.min("event_time").alias("first_event"), F.min("received_at").alias("first_received"),
         F.count(F.lit(1)).alias("n_lines"))
     return _start(agg, batch_writer({output_dir: lambda b: b}), checkpoint, "update", once)
@@ -124,10 +127,9 @@ def read_first_seen_hosts(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def score_lines(stream: DataFrame, idf: Sequence[float], cents: np.ndarray, output_dir: str, checkpoint: str,
-                once: bool = True, dedup_horizon: str = DEDUP_HORIZON) -> StreamingQuery:
+                once: bool = True) -> StreamingQuery:
     """Append each arriving line's nearest centroid (training IDF, digits-only tokens dropped)."""
-    unique = (stream.where(F.col("line").isNotNull())
-              .withWatermark("received_at", dedup_horizon).dropDuplicatesWithinWatermark(["line_id"]))
+    unique = stream.where(F.col("line").isNotNull()).dropDuplicates(["line_id"])
     tokens = text.drop_numeric(text.message_tokens("line"))
     tf = unique.select("line_id", tokens.alias("_t")).select(
         "line_id", hashing.hashed_term_counts(F.col("_t"), len(idf)).alias("tf"))

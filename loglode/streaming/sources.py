@@ -7,12 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from loglode.sources.logs import LOG_SCHEMA
 
 
-def log_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-               max_files_per_trigger: int = 1) -> DataFrame:
-    """Collector rows arriving as Parquet files anywhere under ``folder`` (oldest files first)."""
+def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Collector rows arriving as Parquet files anywhere under ``path``, oldest files first; a single file will do."""
     return (spark.readStream.schema(LOG_SCHEMA)
-            .option("pathGlobFilter", file_glob)
             .option("recursiveFileLookup", "true")
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .option("latestFirst", "false")
-            .parquet(folder))
+            .parquet(path))

@@ -94,3 +94,14 @@ def test_linkage_components_match_union_find(spark):
             if ra != rb:
                 parent[max(ra, rb)] = min(ra, rb)
         assert got == {int(i): find(int(i)) for i in ids}
+
+
+def test_components_of_small_random_graphs(spark):
+    known = [(0, 3), (4, 3), (2, 5), (2, 4), (1, 5), (4, 0), (4, 2)]       # needs more rounds than its size suggests
+    rng = np.random.default_rng(4)
+    graphs = [known] + [[(int(a), int(b)) for a, b in rng.integers(0, 8, size=(9, 2)) if a != b] for _ in range(300)]
+    # All graphs at once, each on node ids of its own.
+    edges = [(100 * k + a, 100 * k + b) for k, g in enumerate(graphs) for a, b in g]
+    rows = graph.connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()
+    want = {100 * k + n: 100 * k + union_find(8, g)[n] for k, g in enumerate(graphs) for n in {x for e in g for x in e}}
+    assert len(rows) == len(want) and dict(rows) == want

@@ -57,3 +57,17 @@ def test_minute_counts_accept_late_lines(spark, scratch):
     got = {(r["host"], r["window_start"].strftime("%m-%d %H:%M")): r["n_lines"]
            for r in jobs.read_events_per_minute(spark, out).collect()}
     assert got == {("h1", "12-30 00:00"): 6, ("h1", "01-02 00:00"): 1}
+
+
+def test_named_streams_read_tables_saved_as_folders(spark, data_root, scratch):
+    from loglode.plans import stream_queries
+
+    lines = spark.read.parquet(f"{data_root}/sf0.001/log_lines.parquet")
+    early = spark.createDataFrame([(-5, "f", _ts(18, 1), "Dec 18 00:59:00 early-host sshd[1]: long before all others")],
+                                  lines.schema)
+    lines.repartition(3).write.parquet(os.path.join(scratch, "log_lines.parquet"))
+    early.write.mode("append").parquet(os.path.join(scratch, "log_lines.parquet"))
+    got = {r["line_id"] for r in stream_queries.stream_ingest_log_lines(spark, scratch).collect()}
+    file = {r["line_id"] for r in stream_queries.stream_ingest_log_lines(spark, f"{data_root}/sf0.001").collect()}
+    assert got == file | {-5} and len(file) > 1000
+    assert "early-host" in {r["host"] for r in stream_queries.stream_first_seen_hosts(spark, scratch).collect()}
