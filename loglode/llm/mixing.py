@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglode.llm.common import stored
+
 #: Exponent applied to source sizes when no weights are given: 1 keeps the corpus shares, 0 makes all equal.
 TEMPERATURE = 0.7
 
@@ -32,12 +34,12 @@ def repetition_rates(docs: DataFrame, source_col: str, text_col: str, weights: d
     else:
         given = docs.sparkSession.createDataFrame([(k, float(v)) for k, v in weights.items()], "source string, weight double")
         size = size.join(F.broadcast(given), "source", "left").fillna(0.0, ["weight"])
-    total = size.agg(F.sum("chars").alias("all_chars"), F.sum("weight").alias("all_weight"))
-    rate = F.when(F.col("all_weight") > 0, F.col("weight") / F.col("all_weight") * F.col("all_chars") / F.col("chars")) \
-        .otherwise(F.lit(0.0))
+    size = stored(size, "source-sizes")              # the corpus is read once for both the sums and the rates
+    chars, weight = size.agg(F.sum("chars"), F.sum("weight")).first()
+    rate = F.col("weight") * F.lit(chars / weight if weight else 0.0) / F.col("chars")
     # Cumulative probabilities of 0, 1, 2, ... copies, far enough that the rest is below double precision.
     last = F.ceil(F.col("rate") + 12 * F.sqrt("rate") + 20).cast("int")
-    return (size.join(F.broadcast(total)).withColumn("rate", rate).withColumn("last", last)
+    return (size.withColumn("rate", rate).withColumn("last", last)
             .withColumn("cdf", F.expr("""aggregate(sequence(1, last),
                 struct(-rate as log_p, exp(-rate) as sum, array(exp(-rate)) as cdf),
                 (s, k) -> struct(s.log_p + ln(rate) - ln(k) as log_p,
@@ -57,7 +59,8 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, id_col
     copy number, so any stretch of the output mixes all sources.  Rows that
     repeat an id are drawn alike.  An input column named ``copy`` is replaced.
     """
-    rates = repetition_rates(docs, source_col, text_col, weights, temperature) \
+    # Stored, so that Spark knows its size and moves this table to the documents rather than texts to their source.
+    rates = stored(repetition_rates(docs, source_col, text_col, weights, temperature), "repetition-rates") \
         .select(F.col("source").alias("_source"), F.col("cdf").alias("_cdf"))
     chance = (F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit(seed)), 11).cast("double") / F.lit(float(2**53)))
     drawn = docs.withColumn("_source", F.coalesce(F.col(source_col), F.lit(""))).withColumn("_chance", chance) \
