@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from loglode.operators.indexing import dense_index
 from loglode.session import cut_lineage
 
-MAX_LEVELS = 10
-POINTS_PER_BOX = 50_000
+MAX_LEVELS = 20
+POINTS_PER_BOX = 1000
 
 
 def bounding_box(points: DataFrame, dim: int = 2, features: str = "features") -> DataFrame:

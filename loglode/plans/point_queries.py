@@ -186,18 +186,15 @@ def approx_nn_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFram
                                      [round(0.1 * i, 1) for i in range(1, 10)], accuracy=10_000)
 
 
-def density_boxes(spark: SparkSession, data_dir: str, eps: float = EPS, max_points: int | None = None) -> DataFrame:
-    """Leaf boxes of the adaptive split with their point counts.
+def density_boxes(spark: SparkSession, data_dir: str, eps: float = EPS, max_points: int = boxes.POINTS_PER_BOX) -> DataFrame:
+    """Leaf boxes of the adaptive split with their point counts, and each point with its box.
 
-    By default a box is split while some half would hold at least a
-    thousandth of the points (at least 100), so the summary keeps its
-    resolution as the data grows.
+    A box is split while some half would hold at least ``max_points`` points.
+    One row per point and one, with a null ``point_id``, per empty box.
     """
     pts = valid_points(spark, data_dir).persist()
-    if max_points is None:
-        max_points = max(100, pts.count() // 1000)
-    leaves, _ = boxes.density_boxes(pts, eps, max_points, boxes.MAX_LEVELS, DIM)
-    return leaves
+    leaves, assignment = boxes.density_boxes(pts, eps, max_points, boxes.MAX_LEVELS, DIM)
+    return leaves.join(assignment, "box_id", "left")
 
 
 def pseudo_inverse(spark: SparkSession, data_dir: str) -> DataFrame:
