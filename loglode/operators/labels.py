@@ -101,6 +101,7 @@ def metric_events(lines: DataFrame, as_of: str, keep: Sequence[str] = ()) -> tup
 
     Returns ``(events, quarantine)``.  ``events`` has ``unique_id`` (0-based
     rank by ``(epoch, line_id)``), ``epoch``, ``value``, ``host`` and ``keep``.
+    ``line_id`` is unique; only it and the epoch are sorted and checkpointed.
     """
     parsed = lines.withColumn("_h", parse_header("line", as_of))
     good = parsed.where(F.col("_h.epoch").isNotNull()).select(
@@ -108,8 +109,8 @@ def metric_events(lines: DataFrame, as_of: str, keep: Sequence[str] = ()) -> tup
         F.col("_h.host").alias("host"))
     bad = parsed.where(F.col("_h.epoch").isNull()).select(
         "line_id", "line", F.lit("header").alias("reason"))
-    numbered = dense_index(good, ["epoch", "line_id"], "unique_id")
-    return numbered, bad
+    numbered = dense_index(good.select("epoch", "line_id"), ["epoch", "line_id"], "unique_id")
+    return good.join(numbered.select("line_id", "unique_id"), "line_id"), bad
 
 
 def metric_line(metric: str, with_log: bool) -> Column:

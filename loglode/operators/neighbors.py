@@ -5,6 +5,7 @@ each point gets a grid cell whose side is the search radius (after a
 per-measure transform); a pair within the radius always lies in the same or
 adjacent cells, so one side is copied to the 3^m adjacent cells and joined
 on the cell key, and the exact distance is tested only on those candidates.
+A table joined with itself needs only half of the neighbouring cells.
 This is exact for every measure here:
 
 * Euclidean, Manhattan, Chebyshev: each coordinate differs by at most the
@@ -65,10 +66,9 @@ class Measure:
     def grid(self, f: Column, radius: float, dims: Sequence[int]) -> tuple[list[Column], list[Column]]:
         """(offsettable cell coordinates, fixed keys) for the gridded dimensions."""
         if self.function is not None or self.name in ("euclidean", "manhattan", "chebyshev"):
-            return [F.floor(f[i] / F.lit(radius)) for i in dims], []
+            return [_cell(f[i], radius) for i in dims], []
         if self.name == "sq_euclidean":
-            side = math.sqrt(radius)
-            return [F.floor(f[i] / F.lit(side)) for i in dims], []
+            return [_cell(f[i], math.sqrt(radius)) for i in dims], []
         if self.name == "canberra":
             if radius >= 1:
                 raise ValueError("the Canberra grid needs a radius below 1")
@@ -78,6 +78,17 @@ class Measure:
         raise ValueError(f"unknown measure {self.name}")
 
 
+def _cell(x: Column, radius: float) -> Column:
+    """Cell number of a coordinate; cells are a hair wider than the radius, against rounding.
+
+    From 2^54 cells on, two different doubles are further apart than the
+    radius.  Only equal coordinates can meet there, so a hash of the value
+    serves as the number, and no finite coordinate overflows it.
+    """
+    steps = x / F.lit(radius * (1 + 1e-9))
+    return F.when(F.abs(steps) < F.lit(2.0 ** 54), F.floor(steps)).otherwise(F.shiftright(F.xxhash64(x), 2))
+
+
 def _sum(cols: list[Column]) -> Column:
     total = cols[0]
     for c in cols[1:]:
@@ -129,7 +140,8 @@ def distance_pairs(left: DataFrame, right: DataFrame, radius: float, measure: st
 
     ``left`` and ``right`` hold ``<id>, features``.  With ``same_table`` the
     two sides are the same rows and each unordered pair of different ids is
-    returned once, smaller id on the left.
+    returned once, smaller id on the left; ``left_keep`` and ``right_keep``
+    then name the same columns in the same order.
     """
     measure = measure_of(measure)
     dims = list(range(min(dim, 3))) if dims is None else list(dims)
@@ -137,18 +149,26 @@ def distance_pairs(left: DataFrame, right: DataFrame, radius: float, measure: st
                                   "_fa", radius, measure, dims)
     rcells, _, _ = _with_cells(right.select(F.col(right_id), F.col(features).alias("_fb"), *right_keep),
                                "_fb", radius, measure, dims)
-    offsets = F.array(*[F.array(*[F.lit(o) for o in combo])
-                        for combo in itertools.product((-1, 0, 1), repeat=m)])
-    probes = lcells.withColumn("_off", F.explode(offsets))
+    home = (0,) * m
+    offsets = [o for o in itertools.product((-1, 0, 1), repeat=m) if not same_table or o >= home]
+    probes = lcells.withColumn("_off", F.explode(F.array(*[F.array(*[F.lit(o) for o in combo]) for combo in offsets])))
     for j in range(m):
         probes = probes.withColumn(f"_k{j}", F.col(f"_k{j}") + F.col("_off")[j])
     keys = [f"_k{j}" for j in range(m)] + [f"_x{j}" for j in range(nfix)]
-    joined = probes.drop("_off").join(rcells, keys)
+    joined = probes.join(rcells, keys)
     dist = measure.distance(F.col("_fa"), F.col("_fb"), dim)
-    cond = dist < F.lit(radius) if strict else dist <= F.lit(radius)
-    if same_table:
-        cond = cond & (F.col(left_id) < F.col(right_id))
-    return joined.where(cond).select(left_id, right_id, dist.alias("distance"), *left_keep, *right_keep)
+    near = joined.where(dist < F.lit(radius) if strict else dist <= F.lit(radius))
+    if not same_table:
+        return near.select(left_id, right_id, dist.alias("distance"), *left_keep, *right_keep)
+    # Two cells meet once, with either id on the left; inside a cell every pair meets twice.
+    at_home = F.col("_off") == F.array(*[F.lit(o) for o in home])
+    swapped = F.col(left_id) > F.col(right_id)
+    kept = list(zip(left_keep, right_keep, strict=True))
+    return near.where(~at_home | (F.col(left_id) < F.col(right_id))).select(
+        F.least(left_id, right_id).alias(left_id), F.greatest(left_id, right_id).alias(right_id),
+        dist.alias("distance"),
+        *[F.when(swapped, F.col(r)).otherwise(F.col(l)).alias(l) for l, r in kept],
+        *[F.when(swapped, F.col(l)).otherwise(F.col(r)).alias(r) for l, r in kept])
 
 
 def collapse_duplicates(points: DataFrame, id_col: str = "point_id", features: str = "features") -> DataFrame:
@@ -187,8 +207,22 @@ def distinct_neighbor_weights(reps: DataFrame, radius: float, measure: str | Mea
             .select("rep_id", (F.col("weight") + F.coalesce("_others", F.lit(0))).alias("n_neighbors")))
 
 
+def _uncrowded(reps: DataFrame, radius: float, dim: int, features: str, crowd: int = 16) -> float:
+    """``radius``, made smaller until a point shares its grid cell with fewer than ``crowd`` points on average.
+
+    Weighted by points, so that dense areas decide and a far outlier does not.
+    """
+    while radius > 1e-290:
+        cells = reps.groupBy(*[_cell(F.col(features)[i], radius).alias(f"_k{i}") for i in range(dim)]).agg(
+            F.count(F.lit(1)).cast("double").alias("n"))
+        if cells.agg(F.sum(F.col("n") * F.col("n")) / F.sum("n")).first()[0] < crowd:
+            break
+        radius /= 8
+    return radius
+
+
 def nearest_neighbors(points: DataFrame, dim: int = 2, id_col: str = "point_id", features: str = "features",
-                      start_radius: float | None = None, growth: float = 2.0) -> DataFrame:
+                      start_radius: float | None = None, growth: float = 4.0) -> DataFrame:
     """``point_id, nn_distance, nn_point_id``: exact Euclidean nearest other point, searched globally.
 
     Equal coordinates give distance 0 (the partner is the smallest other id
@@ -196,7 +230,8 @@ def nearest_neighbors(points: DataFrame, dim: int = 2, id_col: str = "point_id",
     grows only for points not yet resolved: a point is resolved once its
     closest candidate lies within the radius, since every point within the
     radius is among the candidates.  Dense areas finish with small radii and
-    few candidates; only sparse points go on to wide searches.
+    few candidates; only sparse points go on to wide searches.  A round that
+    resolves nothing makes the next step wider, so a far outlier takes few.
     """
     from loglode.session import cut_lineage
 
@@ -212,12 +247,9 @@ def nearest_neighbors(points: DataFrame, dim: int = 2, id_col: str = "point_id",
     found = None
     if stats["n"] >= 2:
         if start_radius is None:
-            extent = [max(stats[f"hi{i}"] - stats[f"lo{i}"], 0.0) for i in range(dim)]
-            volume = 1.0
-            for e in extent:
-                volume *= e if e > 0 else 1.0
-            start_radius = max((volume / stats["n"]) ** (1.0 / dim) / 8.0, 1e-12)
-        radius = start_radius
+            extent = max(stats[f"hi{i}"] / 2 - stats[f"lo{i}"] / 2 for i in range(dim))
+            start_radius = _uncrowded(reps, extent / stats["n"] ** (1.0 / dim) / 4, dim, features)
+        radius, step = start_radius, growth
         pending = cut_lineage(reps)
         parts = []
         while True:
@@ -232,7 +264,8 @@ def nearest_neighbors(points: DataFrame, dim: int = 2, id_col: str = "point_id",
             pending = cut_lineage(pending.join(done.select("rep_id"), "rep_id", "left_anti"))
             if pending.limit(1).count() == 0:
                 break
-            radius *= growth
+            step = step * step if done.isEmpty() else growth
+            radius *= step
         found = parts[0]
         for p in parts[1:]:
             found = found.unionByName(p)

@@ -4,7 +4,8 @@ Each function takes ``(spark, data_dir)`` where ``data_dir`` holds
 ``point_rows.parquet`` (headerless CSV text per point), and where used
 ``probe_points.parquet`` and ``matrix_rows.parquet``.  Points are the rows
 whose CSV text is exactly two finite decimals; equal coordinates under
-different ids stay separate points.
+different ids stay separate points.  Jobs that write files do so in the given
+folder, or else in a new one under the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglode.operators import boxes, dbscan, histogram, linalg, neighbors, sketches
+from loglode.session import scratch_path
 from loglode.sources import points as point_sources
 from loglode.sources import sinks
 
@@ -46,8 +48,8 @@ def _xy() -> list:
 def parse_points_csv(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Every distinct point row with its coordinates, or the reason it is not a point."""
     parsed = parsed_points(spark, data_dir)
-    if quarantine_dir is not None:
-        parsed.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_dir)
+    parsed.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
+        quarantine_dir or scratch_path(spark, "point-quarantine"))
     return parsed
 
 
@@ -107,13 +109,12 @@ def _fitted(spark: SparkSession, data_dir: str, borders_as_noise: bool = False)
 
 
 def cluster_points_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """DBSCAN of the valid points (eps 0.1, minPts 10); optionally writes ``x,y,cluster_id`` CSV."""
+    """DBSCAN of the valid points (eps 0.1, minPts 10); also writes ``x,y,cluster_id`` CSV."""
     parsed = parsed_points(spark, data_dir).persist()
     clustered = dbscan.fit(point_sources.valid_points(parsed), EPS, MIN_PTS, "euclidean", DIM).persist()
-    if output_dir is not None:
-        sinks.write_points_csv(clustered, os.path.join(output_dir, "clusters"))
-        parsed.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
-            os.path.join(output_dir, "quarantine"))
+    output_dir = output_dir or scratch_path(spark, "point-clusters")
+    sinks.write_points_csv(clustered, os.path.join(output_dir, "clusters"))
+    parsed.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(os.path.join(output_dir, "quarantine"))
     return clustered.select("point_id", *_xy(), "n_neighbors", "is_core", "cluster_id")
 
 
@@ -154,9 +155,8 @@ def dbscan_predict(spark: SparkSession, data_dir: str, quarantine_dir: str | Non
     """Classify valid probes against the DBSCAN model of the points."""
     probes = spark.read.parquet(_path(data_dir, "probe_points")).select("probe_id", "features")
     reason = point_sources.probe_reason("features", DIM)
-    if quarantine_dir is not None:
-        probes.select("probe_id", "features", reason.alias("reason")).where(F.col("reason").isNotNull()) \
-            .write.mode("overwrite").parquet(quarantine_dir)
+    probes.select("probe_id", "features", reason.alias("reason")).where(F.col("reason").isNotNull()) \
+        .write.mode("overwrite").parquet(quarantine_dir or scratch_path(spark, "probe-quarantine"))
     good = probes.where(reason.isNull())
     return dbscan.predict(_fitted(spark, data_dir), good, EPS, MIN_PTS, "euclidean", DIM)
 
@@ -164,18 +164,16 @@ def dbscan_predict(spark: SparkSession, data_dir: str, quarantine_dir: str | Non
 def nn_distance_histogram_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Histogram (16 buckets) of nearest-neighbour distances, to choose eps."""
     nn = neighbors.nearest_neighbors(valid_points(spark, data_dir), DIM)
-    hist = histogram.equal_width(nn.where(F.col("nn_distance").isNotNull()), "nn_distance", HISTOGRAM_BUCKETS)
-    if output_dir is not None:
-        sinks.write_histogram_csv(hist, output_dir)
+    hist = histogram.equal_width(nn.where(F.col("nn_distance").isNotNull()), "nn_distance", HISTOGRAM_BUCKETS).persist()
+    sinks.write_histogram_csv(hist, output_dir or scratch_path(spark, "nn-distance-histogram"))
     return hist
 
 
 def neighbor_count_histogram_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Histogram (16 buckets) of neighbour counts within eps, to choose minPts."""
     counts = neighbors.neighbor_counts(valid_points(spark, data_dir), EPS, "euclidean", DIM)
-    hist = histogram.equal_width(counts, "n_neighbors", HISTOGRAM_BUCKETS)
-    if output_dir is not None:
-        sinks.write_histogram_csv(hist, output_dir)
+    hist = histogram.equal_width(counts, "n_neighbors", HISTOGRAM_BUCKETS).persist()
+    sinks.write_histogram_csv(hist, output_dir or scratch_path(spark, "neighbor-count-histogram"))
     return hist
 
 

@@ -165,3 +165,19 @@ def test_custom_measure_uses_the_grid(spark):
     want = {(i, j) for i, j in itertools.combinations(range(len(xy)), 2)
             if (np.abs(xy[i] - xy[j]) ** 3).sum() ** (1 / 3) <= 0.2}
     assert got == want
+
+
+def test_coordinates_of_any_size_and_a_far_outlier(spark):
+    """Coordinates beyond the range of a long, and one point far from a dense crowd (all made up)."""
+    rng = np.random.default_rng(5)
+    rows = [(i, [float(x), float(y)]) for i, (x, y) in enumerate(rng.normal(0, 1, (3000, 2)))]
+    rows += [(3000, [1e6, 1e6]), (3001, [1e19, 0.0]), (3002, [1e19, 0.05]), (3003, [-1e300, 1.0])]
+    pts = spark.createDataFrame(rows, "point_id bigint, features array<double>").repartition(4)
+    xy = np.array([f for _, f in rows])
+    with np.errstate(over="ignore"):
+        dist = np.sqrt(((xy[:, None] - xy[None]) ** 2).sum(-1))
+    counts = {r["point_id"]: r["n_neighbors"] for r in neighbors.neighbor_counts(pts, 0.1).collect()}
+    assert counts == {i: int(n) for i, n in enumerate((dist <= 0.1).sum(1))}
+    np.fill_diagonal(dist, np.inf)
+    nearest = {r["point_id"]: r["nn_distance"] for r in neighbors.nearest_neighbors(pts.where("point_id < 3001")).collect()}
+    assert nearest == pytest.approx({i: d for i, d in enumerate(dist[:3001, :3001].min(1))})
