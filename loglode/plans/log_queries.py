@@ -328,6 +328,12 @@ def line_length_histogram(spark: SparkSession, data_dir: str, buckets: int = 16)
     return histogram.equal_width(lines.select(F.length("line").cast("double").alias("value")), "value", buckets)
 
 
+def log_file_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Lines of plain-text log files or folders, numbered from 0 over all files in order of path."""
+    lines = logs.read_log_files(spark, paths)
+    return dense_index(lines, ["file_path", "block_start", "split_position"]).select("row_index", "file_path", "line")
+
+
 def ingest_log_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                      as_of: str = COLLECTED_AT) -> DataFrame:
     """Clean log records (valid headers), collapsed by line_id; bad lines quarantined."""

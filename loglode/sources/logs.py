@@ -25,17 +25,16 @@ def read_log_table(spark: SparkSession, path: str) -> DataFrame:
 def read_log_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read plain-text log files or folders, one document per line.
 
-    Returns ``file_path, file_offset, line``; ``file_offset`` orders the lines
-    of one file (block start, then position within the split), which is what
+    Returns ``file_path, block_start, split_position, line``; sorted by the
+    first three, lines are in file order, which is what
     :func:`loglode.operators.indexing.dense_index` needs to give positions.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    raw = spark.read.text(paths).select(
+    return spark.read.text(paths).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("split_position"),
         F.col("value").alias("line"))
-    return raw
 
 
 def unique_lines(logs: DataFrame, min_length: int | None = None,

@@ -72,3 +72,14 @@ def test_text_readers(spark, scratch):
     with open(stop_file, "w") as fh:
         fh.write("  |the a\nan\n")
     assert sorted(r[0] for r in logs.read_stop_word_file(spark, stop_file).collect()) == ["a", "an", "the"]
+
+
+def test_log_files_are_numbered_in_file_order(spark, scratch):
+    texts = {"a/1.log": ["first", "", "third"], "a/2.log": [f"line {i}" for i in range(500)], "b/1.log": ["last"]}
+    for name, lines in texts.items():
+        os.makedirs(os.path.dirname(os.path.join(scratch, name)), exist_ok=True)
+        with open(os.path.join(scratch, name), "w") as out:
+            out.write("\n".join(lines) + "\n")
+    rows = log_queries.log_file_lines(spark, [f"{scratch}/b", f"{scratch}/a"]).orderBy("row_index").collect()
+    assert [r["row_index"] for r in rows] == list(range(504))
+    assert [r["line"] for r in rows] == [line for lines in texts.values() for line in lines]
