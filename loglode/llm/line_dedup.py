@@ -8,8 +8,9 @@ lines that can have such a partner, since one edit leaves the first or the
 second half of a line as it was: lines whose halves occur in no other line
 are set aside beforehand.
 
-Hashes of lines, halves and variants come from running sums over all words
-of a batch, so a variant costs a few array operations, not a new string.
+An unchanged half also tells that the edit lies in the other one, so only its
+words are deleted.  Hashes of variants come from running sums over all words of a batch, so a
+variant costs a few array operations, not a new string.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,63 +30,72 @@ from loglode.llm.common import bounded, maybe_member, membership_bits, mix, stor
 MIN_WORDS = 5
 #: In shorter lines a changed word changes too much to call them copies.
 MIN_NEAR_WORDS = 10
-_BASES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], dtype=np.uint64)
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+
+
+#: How a line came to a variant: both sides with a word left out at one place, one side with it, or as it stands.
+_CHANGED, _SHORTENED, _WHOLE = range(3)
+
+
+def line_keys(texts: list[bytes | None], min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Text's position, line number and word count of every line with enough words, and six keys of each.
+
+    Two keys identify the line's words.  The others are those of its first
+    and last half, rounded down and up, one of which survives any single edit.
+    """
+    short, long_ = xxhash.xxh3_64_digest, xxhash.xxh3_128_digest
+    place, keys = [], []
+    for r, text in enumerate(texts):
+        for k, line in enumerate(text.split(b"\n") if text else ()):
+            words = line.split()
+            n = len(words)
+            if n < min_words:
+                continue
+            half = n // 2
+            first, last = b" ".join(words[:half]), b" ".join(words[n - half:])
+            more, rest = (first + b" " + words[half], words[half] + b" " + last) if n % 2 else (first, last)
+            place.append((r, k, n))
+            keys += long_(more + b" " + last), short(first), short(last, 1), short(more), short(rest, 1)
+    return np.array(place, np.int64).reshape(-1, 3), np.frombuffer(b"".join(keys), np.int64).reshape(-1, 6)
 
 
 class Lines:
-    """Word hashes of all lines of some texts, with hashes of any stretch of them."""
-
-    def __init__(self, texts: list[bytes | None], cache: dict[bytes, int], min_words: int):
-        self.text, words, row, number, count = [], [], [], [], []
-        for r, text in enumerate(texts):
-            for k, line in enumerate(text.split(b"\n") if text else ()):
-                w = line.split()
-                if len(w) >= min_words:
-                    words += w
-                    self.text.append(line)
-                    row.append(r)
-                    number.append(k)
-                    count.append(len(w))
-        self.row, self.number, self.count = np.array(row, np.int64), np.array(number, np.int32), np.array(count, np.int64)
+    """Word hashes of some lines, with the hash of each line and of its variants."""
+
+    def __init__(self, lines: list[bytes], cache: dict[bytes, int]):
+        words = [line.split() for line in lines]
+        self.count = np.fromiter(map(len, words), np.int64, len(words))
         self.end = np.cumsum(self.count)
         self.start = self.end - self.count
-        ids, n = word_ids(words, cache), len(words)
-        self.power, self.inverse, self.sums = [], [], []
-        for base in _BASES:
-            back = np.uint64(pow(int(base), -1, 2**64))
-            power, inverse = (np.cumprod(np.r_[np.uint64(1), np.full(n, b)]) for b in (base, back))
-            self.power.append(power)
-            self.inverse.append(inverse)
-            self.sums.append(np.r_[np.uint64(0), np.cumsum(ids * power[:n])])
-
-    def stretch(self, start: np.ndarray, end: np.ndarray, base: int = 0) -> np.ndarray:
-        """Hash of the words from ``start`` up to ``end``, whatever stands around them."""
-        sums = self.sums[base]
-        return (sums[end] - sums[start]) * self.inverse[base][start]
-
-    def halves(self) -> np.ndarray:
-        """Four keys a line: first and last half, rounded down and up, one of which survives any single edit."""
-        keys = []
-        for half in (self.count // 2, (self.count + 1) // 2):
-            size = half.astype(np.uint64)
-            keys += [mix(self.stretch(self.start, self.start + half) ^ size),
-                     mix(~self.stretch(self.end - half, self.end) ^ size)]
-        return np.stack(keys, axis=1)
-
-    def variants(self) -> tuple[np.ndarray, np.ndarray]:
-        """Keys under which lines one edit apart meet, and the line of each.
-
-        With word p deleted, two lines that differ in word p are equal: the
-        key holds p.  A line with one word less equals the other with that
-        word deleted: a second key without p meets the key of the whole line.
+        ids = word_ids([w for line in words for w in line], cache)
+        self.inverse = np.cumprod(np.r_[np.uint64(1), np.full(len(ids), np.uint64(pow(int(_BASE), -1, 2**64)))])
+        power = np.cumprod(np.r_[np.uint64(1), np.full(len(ids), _BASE)])
+        self.sums = np.r_[np.uint64(0), np.cumsum(ids * power[:-1])]
+
+    def whole(self) -> np.ndarray:
+        """A key for the words of each line."""
+        return mix((self.sums[self.end] - self.sums[self.start]) * self.inverse[self.start])
+
+    def variants(self, late: np.ndarray, early: np.ndarray, wholes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Keys under which lines one edit apart meet, the line of each, and how it came to it.
+
+        Words are left out of the second half of ``late`` lines and the first
+        half of ``early`` ones.  Two lines that differ in word p are equal
+        without it: the key holds p.  A line with one word less equals the
+        other without that word: a second key, without p, meets the key of the
+        whole line, and is made only if ``wholes`` may hold such a line.
         """
         line = np.repeat(np.arange(len(self.count)), self.count)
-        p, start, end = np.arange(len(line)), self.start[line], self.end[line]
-        sums, inverse = self.sums[0], self.inverse[0]
-        left = (sums[p] - sums[start] + (sums[end] - sums[p + 1]) * inverse[1]) * inverse[start]
-        place = (p - start + 1).astype(np.uint64)
-        whole = self.stretch(self.start, self.end)
-        return (np.r_[mix(left ^ mix(place)), mix(left), mix(whole)], np.r_[line, line, np.arange(len(self.count))])
+        p = np.arange(len(line)) - self.start[line]
+        at = np.flatnonzero(np.where(p >= self.count[line] // 2, late[line], early[line]))
+        line, p, start, end = line[at], p[at].astype(np.uint64), self.start[line[at]], self.end[line[at]]
+        sums = self.sums
+        left = (sums[at] - sums[start] + (sums[end] - sums[at + 1]) * self.inverse[1]) * self.inverse[start]
+        shorter = mix(left)
+        met = np.flatnonzero(maybe_member(wholes, shorter))
+        return (np.r_[mix(left ^ mix(p + np.uint64(1))), shorter[met], self.whole()],
+                np.r_[line, line[met], np.arange(len(self.count))],
+                np.repeat(np.array([_CHANGED, _SHORTENED, _WHOLE], np.int8), [len(line), len(met), len(self.count)]))
 
 
 def _long(x: np.ndarray) -> pa.Array:
@@ -115,11 +126,14 @@ def _near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column("halves").flatten().to_numpy().reshape(-1, 4)
-            yield batch.drop_columns("halves").filter(pa.array(maybe_member(halves.value, keys).any(axis=1)))
+            same = maybe_member(halves.value, keys)
+            yield batch.drop_columns("halves").append_column("late", pa.array(same[:, 0])) \
+                .append_column("early", pa.array(same[:, 1])).filter(pa.array(same.any(axis=1)))
 
     firsts = stored(lines.where(F.col("n_words") >= MIN_NEAR_WORDS - 1).select("hash_a", "hash_b", "id", "line", "halves")
-                    .mapInArrow(candidates, "hash_a long, hash_b long, id long, line int")
-                    .groupBy("hash_a", "hash_b").agg(F.min(F.struct("id", "line")).alias("first"))
+                    .mapInArrow(candidates, "hash_a long, hash_b long, id long, line int, late boolean, early boolean")
+                    .groupBy("hash_a", "hash_b")
+                    .agg(F.min(F.struct("id", "line")).alias("first"), F.max("late").alias("late"), F.max("early").alias("early"))
                     .select("*", F.col("first.id").bitwiseXOR(F.shiftleft(F.col("first.line").cast("long"), 17)).alias("place")),
                     "near-candidates")
     places = spark.sparkContext.broadcast(membership_bits(firsts, "place"))
@@ -131,33 +145,44 @@ def _near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
             row = np.repeat(np.arange(len(texts)), count)
             line = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
             at = np.flatnonzero(maybe_member(places.value, batch.column("id").to_numpy()[row] ^ (line << 17)))
+            picked = [texts[row[k]][line[k]] for k in at]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(row[at])), pa.array(line[at].astype(np.int32)),
-                 pa.array([texts[row[k]][line[k]] for k in at], pa.binary())], names=["id", "line", "text"])
+                [batch.column("id").take(pa.array(row[at])), pa.array(line[at].astype(np.int32)), pa.array(picked, pa.binary()),
+                 _long(Lines(picked, cache.value).whole())], names=["id", "line", "text", "whole"])
 
-    picked = docs.mapInArrow(pick, "id long, line int, text binary").dropDuplicates(["id", "line"])
+    picked = docs.mapInArrow(pick, "id long, line int, text binary, whole long").dropDuplicates(["id", "line"])
     near = stored(firsts.drop("place").withColumn("id", F.col("first.id")).withColumn("line", F.col("first.line"))
                   .join(picked, ["id", "line"]).drop("id", "line"), "near-texts")
 
+    wholes = spark.sparkContext.broadcast(membership_bits(near, "whole"))
+
     def emit(wanted=None):
         def variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in bounded(batches, "text", 1 << 20):
-                own = Lines(batch.column("text").to_pylist(), cache.value, 0)
-                key, line = own.variants()
+                late, early = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("late", "early"))
+                key, line, kind = Lines(batch.column("text").to_pylist(), cache.value).variants(late, early, wholes.value)
                 if wanted:
                     keep = maybe_member(wanted.value, key)
-                    key, line = key[keep], line[keep]
-                kept = batch.select(["hash_a", "hash_b", "first"] if wanted else []).take(pa.array(own.row[line]))
-                yield pa.RecordBatch.from_arrays([_long(key), *kept.columns], names=["variant", *kept.schema.names])
-        details = ", hash_a long, hash_b long, first struct<id: long, line: int>" if wanted else ""
+                    key, line, kind = key[keep], line[keep], kind[keep]
+                    kept = batch.select(["hash_a", "hash_b", "first"]).take(pa.array(line))
+                    yield pa.RecordBatch.from_arrays([_long(key), pa.array(kind), *kept.columns],
+                                                     names=["variant", "kind", *kept.schema.names])
+                else:
+                    yield pa.RecordBatch.from_arrays([_long(key)], names=["variant"])
+        details = ", kind byte, hash_a long, hash_b long, first struct<id: long, line: int>" if wanted else ""
         return near.mapInArrow(variants, "variant long" + details)
 
     # Most variants are met by nothing: count bare keys first, then look at the lines behind those that meet.
     met = stored(emit().groupBy("variant").count().where("count > 1").select("variant"), "equal-variants")
     wanted = spark.sparkContext.broadcast(membership_bits(met, "variant"))
     meeting = stored(emit(wanted), "meeting-lines")
-    earliest = meeting.groupBy("variant").agg(F.min("first").alias("earliest"))
-    pairs = meeting.join(earliest, "variant").where("earliest < first").select("hash_a", "hash_b", "earliest").distinct()
+    whole = F.col("kind") == _WHOLE
+    earliest = meeting.groupBy("variant").agg(F.min(F.when(whole, F.col("first"))).alias("as_it_is"),
+                                              F.min(F.when(~whole, F.col("first"))).alias("without_word"))
+    # Two lines that each lack a word of their own may be two edits apart: a shortened line is held against a whole one.
+    partner = F.when(F.col("kind") == _SHORTENED, F.col("as_it_is")).otherwise(F.col("without_word"))
+    pairs = meeting.join(earliest, "variant").withColumn("earliest", partner).where("earliest < first") \
+        .select("hash_a", "hash_b", "earliest").distinct()
 
     @F.pandas_udf("boolean")
     def close(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -172,18 +197,15 @@ def _near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, dropped``: for each document with repeated lines, their numbers, counted from 0."""
-    spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    cache = spark.sparkContext.broadcast({})
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
-            own = Lines(batch.column("text").cast(pa.binary()).to_pylist(), cache.value, MIN_WORDS)
-            halves = pa.ListArray.from_arrays(pa.array(np.arange(len(own.row) + 1, dtype=np.int32) * 4),
-                                              _long(own.halves().reshape(-1)))
+            place, keys = line_keys(batch.column("text").cast(pa.binary()).to_pylist(), MIN_WORDS)
+            halves = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * 4), _long(keys[:, 2:].reshape(-1)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(own.row)), pa.array(own.number), pa.array(own.count.astype(np.int32)),
-                 *(_long(own.stretch(own.start, own.end, b)) for b in (0, 1)), halves],
+                [batch.column("id").take(pa.array(place[:, 0])), *(pa.array(place[:, k].astype(np.int32)) for k in (1, 2)),
+                 *(_long(keys[:, k]) for k in (0, 1)), halves],
                 names=["id", "line", "n_words", "hash_a", "hash_b", "halves"])
 
     lines = stored(docs.mapInArrow(

@@ -49,6 +49,25 @@ def test_repeated_and_nearly_repeated_lines_go(spark):
     assert [got[k]["text"] for k in range(5, 9)] == ODD[:4]
 
 
+def test_near_lines_equal_a_comparison_of_all_pairs(spark):
+    """Lines one and two random edits from a few originals (made up), with words that repeat."""
+    rng = random.Random(8)
+    lines = []
+    for _ in range(12):
+        base = rng.choices("abcdefgh", k=rng.randint(9, 14))
+        for _ in range(25):
+            line = list(base)
+            for _ in range(rng.choice([0, 1, 1, 2])):
+                at, word = rng.randrange(len(line)), rng.choice("abcdefghxyz")
+                line[at:at + rng.randint(0, 1)] = [word] if rng.random() < 0.7 else []
+            lines.append(line)
+    rng.shuffle(lines)
+    got = {r["doc_id"]: r["n_dropped"] for r in line_dedup.drop_repeated_lines(docs(spark, map(" ".join, lines))).collect()}
+    want = {k: int(any(a == b or max(len(a), len(b)) >= line_dedup.MIN_NEAR_WORDS and line_dedup.one_edit_apart(a, b)
+                       for a in lines[:k - 1])) for k, b in enumerate(lines, 1)}
+    assert got == want and 50 < sum(want.values()) < 290
+
+
 @pytest.mark.parametrize("a, b, near", [("a b c", "a b c", True), ("a b c", "a x c", True), ("a b c", "a c", True),
                                         ("a b c", "b c d", False), ("a", "a b c", False), ("", "a", True)])
 def test_one_edit_apart(a, b, near):
