@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from loglode.operators import centroids, dbscan, features, leader, linkage, neighbors, topics
 from loglode.plans import log_queries
 from loglode.plans.jobs import export_labelled
+from loglode.session import scratch_path
 from loglode.sources import sinks
 
 TFIDF_DIM = features.NUM_BUCKETS
@@ -40,8 +41,9 @@ def _distinct(spark: SparkSession, data_dir: str):
 
 
 def _write_sorted(df: DataFrame, output_dir: str | None, folder: str, key: str = "cluster_id") -> None:
-    if output_dir is not None:
-        sinks.write_clustered_lines(df, os.path.join(output_dir, folder), key=key)
+    """Write to ``folder`` in the output folder, or else in a new one under the checkpoint folder."""
+    output_dir = output_dir or scratch_path(df.sparkSession, "line-clusters")
+    sinks.write_clustered_lines(df, os.path.join(output_dir, folder), key=key)
 
 
 # ------------------------------------------------------------ neighbour graphs of TF-IDF vectors
@@ -75,7 +77,7 @@ def logs_tfidf_leader(spark: SparkSession, data_dir: str, output_dir: str | None
     lead = leader.leader_clusters_by_distance(nodes, threshold, TFIDF_DIM)
     per_vec = distinct.select(F.col("vec_id").alias("node"), "tf").join(lead, "node")
     out = vectors.join(per_vec, "tf").select(
-        "line_id", F.col("cluster_id").cast("bigint"), (F.col("line_id") == F.col("leader")).alias("is_leader"), "line")
+        "line_id", F.col("cluster_id").cast("bigint"), (F.col("line_id") == F.col("leader")).alias("is_leader"), "line").persist()
     _write_sorted(out, output_dir, "clusters-leader")
     return out
 
@@ -91,7 +93,7 @@ def _line_dbscan(spark: SparkSession, data_dir: str, eps: float = LOG_DBSCAN_EPS
 
 def logs_tfidf_dbscan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """DBSCAN of lines on TF-IDF (eps 1e-4, minPts 3); writes ``(cluster_id,line)`` to ``clusters-tfidf``."""
-    out = _line_dbscan(spark, data_dir).select("line_id", "cluster_id", "line")
+    out = _line_dbscan(spark, data_dir).select("line_id", "cluster_id", "line").persist()
     _write_sorted(out, output_dir, "clusters-tfidf")
     return out
 
@@ -125,7 +127,7 @@ def logs_tfidf_kmeans(spark: SparkSession, data_dir: str, output_dir: str | None
     vectors, distinct = _distinct(spark, data_dir)
     model = centroids.fit_kmeans(distinct, k=k, seed=SEED)
     assigned = centroids.assign_with_model(distinct, model).select("tf", "cluster_id")
-    out = vectors.join(assigned, "tf").select("line_id", "cluster_id", "line")
+    out = vectors.join(assigned, "tf").select("line_id", "cluster_id", "line").persist()
     _write_sorted(out, output_dir, "clusters-tfidf")
     return out
 
