@@ -143,7 +143,7 @@ def test_approximate_pairs_are_true_and_most(spark):
     want = brute_pairs(xy.tolist(), 0.1, "euclidean")
     got = {(r["id_a"], r["id_b"]) for r in neighbors.approx_self_pairs(pts, 0.1, 2).collect()}
     assert got <= set(want)
-    assert len(got) >= 0.9 * len(want)
+    assert len(got) >= 0.95 * len(want)
     assert F is not None
 
 
