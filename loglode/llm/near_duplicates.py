@@ -17,6 +17,9 @@ What keeps it safe on skewed data:
 * A node returns a spanning forest of its likely links (and, where a link
   is in doubt, alternatives), not all pairs.  Links are then confirmed on
   the full shingle sets.
+* Where links were refuted, and in divided nodes, documents that are still
+  in different groups are compared once more, now on their full sets and
+  pair by pair, so no likely pair between two groups stays unchecked.
 """
 
 from __future__ import annotations
@@ -37,6 +40,8 @@ FUNCTIONS = 256
 NODE_SIZE = 2048
 #: Further branches tried on a node that is still too large.
 EXTRA_LEVELS = 2
+#: Shingles on either side of one task that compares full sets.
+BLOCK_SHINGLES = 1 << 20
 #: Members that all parts of a divided node share.
 ANCHORS = 64
 #: Up to this many documents in a node, all alternatives of a doubtful link are confirmed.
@@ -138,8 +143,8 @@ def _signer(paths: np.ndarray, width: int, seed: int, cache):
     return sign
 
 
-def spanning_forest(i: np.ndarray, j: np.ndarray, weight: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Edges of a minimum spanning forest over ``n`` vertices, by rounds of each part's lightest edge out."""
+def spanning_forest(i: np.ndarray, j: np.ndarray, weight: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Edges of a minimum spanning forest over ``n`` vertices, by rounds of each part's lightest edge out, and each vertex's tree."""
     order = np.argsort(weight, kind="stable")
     i, j = i[order], j[order]
     label, alive, taken = np.arange(n), np.arange(len(i)), []
@@ -163,11 +168,17 @@ def spanning_forest(i: np.ndarray, j: np.ndarray, weight: np.ndarray, n: int) ->
             parent = parent[parent]
         label = parent[label]
     taken = np.concatenate(taken) if taken else np.empty(0, np.int64)
-    return i[taken], j[taken]
+    return i[taken], j[taken], label
+
+
+def differing_bits(similarity: float, deviations: float) -> float:
+    """Sketch bits in which two documents of this similarity differ, so many standard deviations above the mean."""
+    share = (1 - similarity) / 2
+    return FUNCTIONS * share + deviations * np.sqrt(FUNCTIONS * share * (1 - share))
 
 
 def likely_links(node: np.ndarray, size: np.ndarray, sketch: np.ndarray, similarity: float):
-    """Candidate links among rows sorted by node: pairs of row numbers and their differing sketch bits.
+    """Candidate links among rows sorted by node: pairs of row numbers, and the tree of each pair.
 
     Two documents of just the similarity asked for differ in a share
     (1 - similarity) / 2 of the bits; four standard deviations more are let
@@ -175,9 +186,7 @@ def likely_links(node: np.ndarray, size: np.ndarray, sketch: np.ndarray, similar
     every likely partner in a small node, or to their nearest partners and the
     best connected members of a large one.
     """
-    share = (1 - similarity) / 2
-    deviation = np.sqrt(FUNCTIONS * share * (1 - share))
-    most, clear = FUNCTIONS * share + 4 * deviation, FUNCTIONS * share - 2 * deviation
+    most, clear = differing_bits(similarity, 4), differing_bits(similarity, -2)
     first, found = np.arange(len(node) - 1), []
     step = 1
     while len(first):
@@ -194,7 +203,7 @@ def likely_links(node: np.ndarray, size: np.ndarray, sketch: np.ndarray, similar
     if not found:
         return (np.empty(0, np.int64),) * 3
     i, j, differ = (np.concatenate(x) for x in zip(*found))
-    fi, fj = spanning_forest(i, j, differ, len(node))
+    fi, fj, tree = spanning_forest(i, j, differ, len(node))
     # Rows in doubt: even their nearest partner may turn out to lie below the threshold.
     nearest = np.full(len(node), FUNCTIONS)
     np.minimum.at(nearest, i, differ)
@@ -214,30 +223,31 @@ def likely_links(node: np.ndarray, size: np.ndarray, sketch: np.ndarray, similar
         extra[own[:ALTERNATIVES]] = True
         extra[own[ALTERNATIVES:][row[own[ALTERNATIVES:]] != row[own[:-ALTERNATIVES]]]] = True
     i, j = np.r_[fi, i[extra]], np.r_[fj, j[extra]]
-    return i, j, np.bitwise_count(sketch[i] ^ sketch[j]).sum(axis=1)
+    return i, j, tree[i]
 
 
 def _linker(similarity: float):
-    """Arrow function from rows sorted by node to candidate links; holds whole nodes, a few at a time."""
+    """Arrow function from rows sorted by part to candidate links; holds whole parts, a few at a time."""
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
 
         def compare(t: pa.Table) -> pa.RecordBatch:
             ids = t["id"].to_numpy()
             sketch = np.stack([t[c].to_numpy().view(np.uint64) for c in _SKETCH], axis=1)
-            i, j, differ = likely_links(t["node"].to_numpy(), t["n_shingles"].to_numpy(), sketch, similarity)
-            a, b = np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j])
-            _, once = np.unique(np.stack([a, b], axis=1), axis=0, return_index=True)
-            return pa.RecordBatch.from_arrays([pa.array(a[once]), pa.array(b[once]),
-                                               pa.array(differ[once].astype(np.int32))], names=["a", "b", "differ"])
+            part = t["part"].to_numpy()
+            i, j, tree = likely_links(part, t["n_shingles"].to_numpy(), sketch, similarity)
+            tree = mix(part[i].view(np.uint64) ^ mix(tree.astype(np.uint64) + np.uint64(1))).view(np.int64)
+            tree[part[i] != t["node"].to_numpy()[i]] = 0         # parts of a divided node are no nodes of their own
+            links = np.unique(np.stack([np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j]), tree], axis=1), axis=0)
+            return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in links.T], names=["a", "b", "tree"])
 
         for batch in batches:
             held.append(batch)
             if sum(b.num_rows for b in held) < 4 * NODE_SIZE:
                 continue
             t = pa.Table.from_batches(held)
-            node = t["node"].to_numpy()
-            whole = int(np.searchsorted(node, node[-1]))     # the last node may go on in the next batch
+            part = t["part"].to_numpy()
+            whole = int(np.searchsorted(part, part[-1]))     # the last part may go on in the next batch
             if whole:
                 yield compare(t.slice(0, whole))
                 held = t.slice(whole).combine_chunks().to_batches()
@@ -248,7 +258,7 @@ def _linker(similarity: float):
 
 
 def _nodes(reps: DataFrame) -> DataFrame:
-    """A row for each document and path: the node in which it is compared."""
+    """A row for each document and path: its node, and the node's size if it is too large to be compared whole."""
     width = 1 + EXTRA_LEVELS
     rows = reps.select("id", "n_shingles", *_SKETCH, F.explode(F.expr(
         f"transform(sequence(0, size(paths) div {width} - 1), p -> slice(paths, p * {width} + 1, {width}))")).alias("path"))
@@ -258,26 +268,34 @@ def _nodes(reps: DataFrame) -> DataFrame:
         large = stored(rows.groupBy(key.alias(f"key{level}")).agg(F.count("*").alias(f"size{level}"))
                        .where(F.col(f"size{level}") > NODE_SIZE), "large-nodes")
         if large.isEmpty():
-            return rows.withColumn("node", F.coalesce(node, key)).drop("path", *(f"size{k}" for k in range(level)))
+            return rows.select("id", "n_shingles", *_SKETCH, F.coalesce(node, key).alias("node"),
+                               F.lit(None).cast("long").alias("size"))
         rows = rows.join(large, key == F.col(f"key{level}"), "left").drop(f"key{level}")
         node = F.coalesce(node, F.when(F.col(f"size{level}").isNull(), key))
-    size, key = F.col(f"size{width - 1}"), F.col("path")[width - 1]
-    parts = F.ceil(size / NODE_SIZE)
-    shared = F.pmod(F.xxhash64("id", F.lit(1)), size) < ANCHORS
-    part = F.when(node.isNotNull(), F.array(F.lit(0).cast("long"))) \
-        .when(shared, F.sequence(F.lit(0).cast("long"), parts - 1)) \
-        .otherwise(F.array(F.pmod(F.xxhash64("id", F.lit(2)), parts)))
-    return (rows.withColumn("whole", node).withColumn("key", key).withColumn("part", F.explode(part))
-            .withColumn("node", F.coalesce("whole", F.xxhash64("key", "part")))
-            .select("id", "n_shingles", *_SKETCH, "node"))
+    return rows.select("id", "n_shingles", *_SKETCH, F.coalesce(node, F.col("path")[width - 1]).alias("node"),
+                       F.when(node.isNull(), F.col(f"size{width - 1}")).alias("size"))
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, width: int, similarity: float) -> DataFrame:
-    """Those of the ``a, b`` pairs whose full shingle sets reach the similarity."""
-    spark = pairs.sparkSession
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    wanted = spark.sparkContext.broadcast(membership_bits(ids, "id"))
-    cache = spark.sparkContext.broadcast({})
+def _parts(nodes: DataFrame) -> DataFrame:
+    """The nodes with ``part``: the node itself, or one or all of the parts into which a large one is cut."""
+    parts = F.ceil(F.col("size") / NODE_SIZE)
+    shared = F.pmod(F.xxhash64("id", F.lit(1)), "size") < ANCHORS
+    part = F.when(F.col("size").isNull(), F.array("node")) \
+        .when(shared, F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), lambda p: F.xxhash64("node", p))) \
+        .otherwise(F.array(F.xxhash64("node", F.pmod(F.xxhash64("id", F.lit(2)), parts))))
+    return nodes.withColumn("part", F.explode(part)).drop("size")
+
+
+def similar(x: np.ndarray, y: np.ndarray, similarity: float) -> bool:
+    """Whether two sets, given as sorted arrays, reach the Jaccard similarity."""
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return both >= similarity * (len(x) + len(y) - both) - 1e-9
+
+
+def shingle_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """``id, shingles`` of the documents with one of the ``ids``, and perhaps of a few others."""
+    sc = docs.sparkSession.sparkContext
+    wanted, cache = sc.broadcast(membership_bits(ids, "id")), sc.broadcast({})
 
     def sets(batches):
         for batch in batches:
@@ -286,22 +304,96 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, similarity: float)
             rows = [shingle_set(t.as_py(), width, cache.value).tobytes() for t in batch.column("text").cast(pa.binary())]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(rows, pa.binary())], names=["id", "shingles"])
 
+    return docs.mapInArrow(sets, "id long, shingles binary")
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, width: int, similarity: float) -> DataFrame:
+    """Those of the ``a, b`` pairs whose full shingle sets reach the similarity."""
     def compare(batches):
         for batch in batches:
             good = np.zeros(batch.num_rows, bool)
             for r, (x, y) in enumerate(zip(batch.column("x"), batch.column("y"))):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                good[r] = both >= similarity * (len(x) + len(y) - both) - 1e-9
+                good[r] = similar(*(np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y)), similarity)
             yield batch.select(["a", "b"]).filter(pa.array(good))
 
-    found = docs.mapInArrow(sets, "id long, shingles binary")
+    found = shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), width)
     return (pairs.select("a", "b")
             .join(found.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
             .join(found.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
             .mapInArrow(compare, "a long, b long").distinct())
 
 
+def links_between(t: pa.Table, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of row numbers that connect the components of one task wherever full sets allow it.
+
+    Every likely pair of a ``left`` and a ``right`` row is checked, nearest
+    first, unless links found before already connect the two.
+    """
+    ids, size = t["id"].to_numpy(), t["n_shingles"].to_numpy()
+    sketch = np.stack([t[c].to_numpy().view(np.uint64) for c in _SKETCH], axis=1)
+    sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in t["shingles"]]
+    small, left, right = (t[c].to_numpy() for c in ("small", "left", "right"))
+    label, most, found = np.unique(t["component"].to_numpy(), return_inverse=True)[1], differing_bits(similarity, 4), []
+    right = np.flatnonzero(right)
+    for x in np.flatnonzero(left & small):
+        # Rows of small components lie on both sides: one order of each pair is enough.
+        other = right[(label[right] != label[x]) & (~small[right] | (ids[right] > ids[x]))]
+        other = other[np.minimum(size[other], size[x]) >= similarity * np.maximum(size[other], size[x])]
+        differ = np.bitwise_count(sketch[other] ^ sketch[x]).sum(axis=1)
+        near = np.argsort(differ, kind="stable")[:np.count_nonzero(differ <= most)]
+        for y in other[near]:
+            if label[y] != label[x] and similar(sets[x], sets[y], similarity):
+                found.append((x, y))
+                label[label == label[y]] = label[x]
+    return tuple(np.array(found, np.int64).reshape(-1, 2).T)
+
+
+def _links_left(links: DataFrame, nodes: DataFrame, reps: DataFrame, component: DataFrame, docs: DataFrame, width: int,
+                similarity: float) -> DataFrame:
+    """``a, b``: confirmed links between components that have likely pairs which ``links`` does not hold.
+
+    All likely pairs of a node lie within the trees of its links.  They are
+    left unchecked only where a refuted link split a tree into several
+    components, or where a node was divided; those trees and nodes are
+    compared here, both called nodes.  A node's largest component is not
+    compared with itself, so a mass of near copies costs one pass for each
+    block of documents outside it.
+    """
+    ends = links.where("tree <> 0").select(F.col("tree").alias("node"), F.explode(F.array("a", "b")).alias("id"))
+    members = ends.unionByName(nodes.where("size is not null").select("node", "id")).distinct() \
+        .join(component.withColumnRenamed("node", "id"), "id", "left") \
+        .withColumn("component", F.coalesce("component", "id")) \
+        .join(reps.groupBy("id").agg(F.max("n_shingles").alias("weight")), "id")
+    members = stored(members, "node-members")
+    # Trees repeat many nodes: one with the same members is compared once.
+    per_node = members.groupBy("node", "component") \
+        .agg(F.count("*").alias("n"), F.sum("weight").alias("weight"), F.expr("bit_xor(xxhash64(id))").alias("members")) \
+        .groupBy("node").agg(F.count("*").alias("components"), F.sum("n").alias("n"), F.sum("weight").alias("all"),
+                             F.max(F.struct("weight", "component")).alias("top"), F.expr("bit_xor(members)").alias("members")) \
+        .where("components > 1 and n > 2").groupBy("n", "members").agg(F.min(F.struct("node", "all", "top")).alias("v")) \
+        .select("v.node", F.col("v.top.component").alias("top"), F.ceil(F.col("v.all") / BLOCK_SHINGLES).alias("rights"),
+                F.ceil((F.col("v.all") - F.col("v.top.weight")) / BLOCK_SHINGLES).alias("lefts"))
+    tasks = F.expr("""array_distinct(concat(
+        if(small, transform(sequence(0L, rights - 1), r -> struct(own_left as l, r as r)), array()),
+        transform(sequence(0L, lefts - 1), l -> struct(l as l, own_right as r))))""")
+    rows = stored(members.join(per_node, "node").withColumn("small", F.col("component") != F.col("top"))
+                  .withColumn("own_left", F.pmod(F.xxhash64("id", F.lit(3)), "lefts"))
+                  .withColumn("own_right", F.pmod(F.xxhash64("id", F.lit(4)), "rights"))
+                  .withColumn("task", F.explode(tasks))
+                  .select("id", "component", "small", F.xxhash64("node", "task.l", "task.r").alias("task"),
+                          (F.col("own_left") == F.col("task.l")).alias("left"), (F.col("own_right") == F.col("task.r")).alias("right")),
+                  "unlinked-members")
+
+    def compare(t: pa.Table) -> pa.Table:
+        t = t.combine_chunks()
+        i, j = links_between(t, similarity)
+        return pa.table({"a": t["id"].take(pa.array(i)), "b": t["id"].take(pa.array(j))})
+
+    return (rows.join(reps.select("id", "n_shingles", *_SKETCH), "id")
+            .join(shingle_sets(docs, rows.select("id").distinct(), width), "id")
+            .groupBy("task").applyInArrow(compare, "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
                     similarity: float = 0.8, recall: float = 0.9999, seed: int = 1) -> DataFrame:
     """``id_col, n_shingles, component_id, kept``: one row per input row.
@@ -326,14 +418,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = filled.groupBy("set_a", "set_b").agg(F.min("id").alias("rep"), F.count("*").alias("copies"))
     reps = filled.join(sets.select("set_a", "set_b", F.col("rep").alias("id")), ["id", "set_a", "set_b"], "left_semi") \
         .dropDuplicates(["id", "set_a", "set_b"])
-    links = stored(_nodes(reps).repartition("node").sortWithinPartitions("node")
-                   .mapInArrow(_linker(similarity), "a long, b long, differ int")
-                   .where("a <> b").groupBy("a", "b").agg(F.min("differ").alias("differ")), "links")
+    nodes = _nodes(reps)
+    links = stored(_parts(nodes).repartition("part").sortWithinPartitions("part")
+                   .mapInArrow(_linker(similarity), "a long, b long, tree long").where("a <> b"), "links")
     texts = docs.where(F.col("id").isNotNull())
-    near = confirmed(links, texts, shingle_words, similarity)
+    near = confirmed(links.select("a", "b").distinct(), texts, shingle_words, similarity)
     copies = filled.join(sets.where("copies > 1"), ["set_a", "set_b"]).where("id <> rep") \
         .select(F.col("rep").alias("a"), F.col("id").alias("b"))
-    component = connected_components(near.unionByName(copies), "a", "b")
+    first = stored(connected_components(near.unionByName(copies), "a", "b"), "components")
+    more = _links_left(links, nodes, reps, first, texts, shingle_words, similarity)
+    group = F.coalesce("component", "id")
+    for end in ("a", "b"):
+        more = more.join(first.withColumnRenamed("node", "id"), F.col(end) == F.col("id"), "left") \
+            .withColumn(end, F.coalesce("component", end)).drop("id", "component")
+    joined = connected_components(more, "a", "b").select(F.col("node").alias("old"), F.col("component").alias("new"))
+    component = signed.select("id").where("id is not null").distinct().join(first.withColumnRenamed("node", "id"), "id", "left") \
+        .select(F.col("id").alias("node"), group.alias("old")).join(joined, "old", "left") \
+        .select("node", F.coalesce("new", "old").alias("component"))
     return (signed.select("id", "n_shingles").join(component.withColumnRenamed("node", "id"), "id", "left")
             .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"),
                     F.coalesce(F.col("id") == F.coalesce("component", "id"), F.lit(True)).alias("kept")))

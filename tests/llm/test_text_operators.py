@@ -38,6 +38,30 @@ def test_near_duplicates_link_copies_and_nothing_else(spark):
     assert near_duplicates.near_duplicates(docs(spark, texts).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("node_size", [near_duplicates.NODE_SIZE, 60])
+def test_near_duplicate_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch, node_size):
+    """Groups of made-up texts around the threshold, whole and with nodes so small that one group is divided."""
+    monkeypatch.setattr(near_duplicates, "NODE_SIZE", node_size)
+    rng = random.Random(3)
+    texts = []
+    for group in range(31):
+        base = rng.choices(WORDS, k=120)
+        for _ in range(100 if group == 30 else 6):
+            words = list(base)
+            for at in rng.sample(range(120), rng.randint(2, 8)):
+                words[at] = rng.choice(WORDS)
+            texts += [" ".join(words), " ".join([*words[:-1], "end"])]
+    sets = [{tuple(w[k:k + 2]) for k in range(len(w) - 1)} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for a, x in enumerate(sets):
+        for b in range(a):
+            if group[a] != group[b] and len(x & sets[b]) >= 0.8 * len(x | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    got = near_duplicates.near_duplicates(docs(spark, texts), shingle_words=2).orderBy("doc_id").collect()
+    assert [r["component_id"] - 1 for r in got] == group and 40 < len(set(group)) < 500
+
+
 def test_repeated_and_nearly_repeated_lines_go(spark):
     line = prose(14)
     words = line.split()
