@@ -24,10 +24,8 @@ from loglode.llm.common import CACHED_WORD_BYTES, CACHED_WORDS, maybe_member, me
 #: Template tokens in a window; items with fewer tokens are one window, down to MIN_WINDOW.
 WINDOW = 8
 MIN_WINDOW = 4
-#: Least share of a window's tokens that are no placeholders.
+#: Least share of a window's tokens that are no placeholders; other windows must agree word for word.
 LITERAL = 0.5
-#: A window that more items than this have in common tells nothing about any of them.
-COMMON = 20
 #: Least share of an item's windows that a document must hold.
 MIN_SHARE = 0.5
 #: Words that count as units when they follow a number.
@@ -75,24 +73,32 @@ class Template:
                 del codes[t], ids[t]
         kind, starts = code % 8, np.r_[True, code[:-1] >= 8][:len(code)]
         self.parts, self.kept = parts, np.flatnonzero(kind != _NONE)
-        kind, starts, self.ids = kind[self.kept], starts[self.kept], own[self.kept]
+        kind, starts, self.words = kind[self.kept], starts[self.kept], own[self.kept]
+        self.ids = self.words.copy()
         after_number = np.r_[False, kind[:-1] == _NUM][:len(kind)]
         kind[(kind == _UNIT) & ~after_number | (kind == _TITLE) & starts] = _WORD
         for k, name in _PLACE.items():
             self.ids[kind == k] = name
         self.slot = kind != _WORD
 
-    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hash and position of every window with enough literal tokens."""
+    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray, int]:
+        """Hash and position of every window, and how many of them, listed first, have enough literal tokens.
+
+        The others, mostly placeholders, are hashed by their words as they stand.
+        """
         n = len(self.ids) - size + 1
         if n <= 0:
-            return np.empty(0, np.uint64), np.empty(0, np.int64)
+            return np.empty(0, np.uint64), np.empty(0, np.int64), 0
         h = np.full(n, size, np.uint64)
         for k in range(size):
             h = mix(h) + self.ids[k:k + n]
         sums = np.r_[0, np.cumsum(self.slot)]
-        at = np.flatnonzero(sums[size:] - sums[:n] <= (1 - LITERAL) * size)
-        return mix(h[at]), at
+        literal = sums[size:] - sums[:n] <= (1 - LITERAL) * size
+        at, rest = np.flatnonzero(literal), np.flatnonzero(~literal)
+        exact = np.full(len(rest), size + WINDOW, np.uint64)
+        for k in range(size if len(rest) else 0):
+            exact = mix(exact) + self.words[rest + k]
+        return np.r_[mix(h[at]), mix(exact)], np.r_[at, rest], len(at)
 
     def values(self, start: int, size: int) -> list[bytes]:
         return [_analyse(self.parts[self.kept[k]])[0] for k in range(start, start + size) if self.slot[k]]
@@ -109,7 +115,9 @@ def _windows(texts: DataFrame, sizes: list[int] | None, wanted=None) -> DataFram
             for r, text in enumerate(batch.column("text").to_pylist()):
                 t = Template(text, *caches.value)
                 for size in sizes or [min(WINDOW, max(len(t.ids), MIN_WINDOW))]:
-                    window, at = t.windows(size)
+                    window, at, n_template = t.windows(size)
+                    if not sizes and n_template:          # an item with template windows is told by them alone
+                        window, at = window[:n_template], at[:n_template]
                     if wanted:
                         keep = maybe_member(wanted.value, window)
                         window, at = window[keep], at[keep]
@@ -136,22 +144,29 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     spark = docs.sparkSession
     items = benchmark.where(F.col(item_text_col).isNotNull()).groupBy(F.col(item_text_col).alias("text")) \
         .agg(F.min(F.col(item_col).cast("long")).alias("id")).where("id is not null")
-    cut = _windows(items, None)
-    common = cut.groupBy("window").agg(F.countDistinct("id").alias("items")).where(F.col("items") > COMMON)
-    own = stored(cut.join(common, "window", "left_anti"), "benchmark-windows")
+    own = stored(_windows(items, None), "benchmark-windows")
     sizes = [r[0] for r in own.select("size").distinct().collect()]      # at most WINDOW values
     wanted = spark.sparkContext.broadcast(membership_bits(own, "window"))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    found = _windows(texts, sizes or [WINDOW], wanted)
+    found = stored(_windows(texts, sizes or [WINDOW], wanted), "document-windows")
+    total = own.groupBy(F.col("id").alias("item")).agg(F.countDistinct("at").alias("n_windows"))
+    # A document with enough of an item's windows has one of its rarest: only those look for items, so that a
+    # phrase which many items share is not paired with all of them.
+    spread = own.groupBy("window").agg(F.count("*").alias("uses"))
+    rarest = own.select("window", F.col("id").alias("item"), "at").join(spread, "window").groupBy("item") \
+        .agg(F.sort_array(F.collect_list(F.struct("uses", "at", "window"))).alias("by_use")).join(total, "item") \
+        .select("item", F.explode(F.slice("by_use", F.lit(1), F.greatest(F.lit(1), (
+            F.col("n_windows") - F.ceil(F.col("n_windows") * min_share - 1e-9) + 1).cast("int")))).alias("w")) \
+        .select("item", "w.window").distinct()
+    candidates = found.select("id", "window").distinct().join(rarest, "window").select("id", "item").distinct()
     item = own.select("window", F.col("id").alias("item"), F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
     # Windows of one copy of an item lie at one distance from the item's own positions.
     pairs = F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("doc"))
-    runs = (found.join(item, "window").withColumn("shift", F.col("at") - F.col("item_at"))
+    runs = (candidates.join(item, "item").join(found, ["id", "window"]).withColumn("shift", F.col("at") - F.col("item_at"))
             .groupBy("id", "item", "shift")
             .agg(F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")))
     consistent = F.size("pairs") == F.size(F.array_distinct(F.col("pairs.item")))
     verbatim = F.forall("pairs", lambda p: p["item"] == p["doc"])
-    total = own.groupBy(F.col("id").alias("item")).agg(F.countDistinct("at").alias("n_windows"))
     return (runs.where(consistent).groupBy("id", "item")
             .agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("n"), F.min(verbatim).alias("verbatim"))
             .join(total, "item").withColumn("share", F.col("n") / F.col("n_windows")).where(F.col("share") >= min_share)

@@ -128,6 +128,17 @@ def test_benchmark_items_are_found_with_other_values(spark):
     assert decontamination.benchmark_matches(docs(spark, texts), bench.limit(0)).count() == 0
 
 
+def test_items_of_one_template_and_items_of_numbers_are_found(spark):
+    form = "A farmer fills {} boxes with {} apples each and wants to know how many apples there are in total"
+    series = "2, 4, 8, 16, 32, what comes next?"
+    items = [form.format(k + 10, k + 50) for k in range(30)] + [series]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = [f"{prose(20)}. {items[3]}. {prose(20)}", f"{prose(9)} {series} {prose(9)}", series.replace("16", "17"), prose(60)]
+    got = decontamination.benchmark_matches(docs(spark, texts), bench).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in got} == {(1, k) for k in range(30)} | {(2, 30)}
+    assert [(r["doc_id"], r["item_id"]) for r in got if r["verbatim"]] in ([(1, 3), (2, 30)], [(2, 30), (1, 3)])
+
+
 def test_token_counts_equal_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = ["a b  c", " lead", "trail ", "it's  \n two\n lines", "x<|endoftext|> y", "é  ü 漢字 12345", prose(50), *ODD[:4]]
