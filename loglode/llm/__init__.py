@@ -13,6 +13,9 @@ applies it to a folder of tables:
 * ``warc``           a data source that reads and writes web archives
 * ``mixing``         repetition of documents to reach target source shares
 * ``decontamination`` documents that hold benchmark items, also with other numbers or names
+* ``packing``        documents in as few training sequences of fixed length as possible
+* ``spelling``       words one edit apart, and the common form of rare ones
+* ``centroid_tables`` clusters of embedding vectors in exact integer arithmetic
 
 Nothing else in the package imports this subpackage.
 """
