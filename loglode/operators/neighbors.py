@@ -46,29 +46,32 @@ class Measure:
     def distance(self, a: Column, b: Column, dim: int) -> Column:
         if self.function is not None:
             return self.function(a, b, dim)
-        diffs = [F.abs(a[i] - b[i]) for i in range(dim)]
-        if self.name == "euclidean":
-            return F.sqrt(_sum([d * d for d in diffs]))
-        if self.name == "sq_euclidean":
-            return _sum([d * d for d in diffs])
-        if self.name == "manhattan":
-            return _sum(diffs)
-        if self.name == "chebyshev":
-            return F.greatest(*diffs) if dim > 1 else diffs[0]
         if self.name == "canberra":
             terms = []
             for i in range(dim):
                 denom = F.abs(a[i]) + F.abs(b[i])
                 terms.append(F.when(denom == 0, F.lit(0.0)).otherwise(F.abs(a[i] - b[i]) / denom))
             return _sum(terms)
+        return self.combine([F.abs(a[i] - b[i]) for i in range(dim)])
+
+    def combine(self, differences: list[Column]) -> Column:
+        """Distance of two points from their coordinates' absolute differences."""
+        if self.name == "euclidean":
+            return F.sqrt(_sum([d * d for d in differences]))
+        if self.name == "sq_euclidean":
+            return _sum([d * d for d in differences])
+        if self.name == "manhattan":
+            return _sum(differences)
+        if self.name == "chebyshev":
+            return F.greatest(*differences) if len(differences) > 1 else differences[0]
         raise ValueError(f"unknown measure {self.name}")
 
     def grid(self, f: Column, radius: float, dims: Sequence[int]) -> tuple[list[Column], list[Column]]:
         """(offsettable cell coordinates, fixed keys) for the gridded dimensions."""
         if self.function is not None or self.name in ("euclidean", "manhattan", "chebyshev"):
-            return [_cell(f[i], radius) for i in dims], []
+            return [cell_number(f[i], radius) for i in dims], []
         if self.name == "sq_euclidean":
-            return [_cell(f[i], math.sqrt(radius)) for i in dims], []
+            return [cell_number(f[i], math.sqrt(radius)) for i in dims], []
         if self.name == "canberra":
             if radius >= 1:
                 raise ValueError("the Canberra grid needs a radius below 1")
@@ -78,7 +81,7 @@ class Measure:
         raise ValueError(f"unknown measure {self.name}")
 
 
-def _cell(x: Column, radius: float) -> Column:
+def cell_number(x: Column, radius: float) -> Column:
     """Cell number of a coordinate; cells are a hair wider than the radius, against rounding.
 
     From 2^54 cells on, two different doubles are further apart than the
@@ -156,15 +159,16 @@ def distance_pairs(left: DataFrame, right: DataFrame, radius: float, measure: st
         probes = probes.withColumn(f"_k{j}", F.col(f"_k{j}") + F.col("_off")[j])
     keys = [f"_k{j}" for j in range(m)] + [f"_x{j}" for j in range(nfix)]
     joined = probes.join(rcells, keys)
+    at_home = F.col("_off") == F.array(*[F.lit(o) for o in home])
+    if same_table:            # two cells meet once, with either id on the left; inside a cell every pair meets twice
+        joined = joined.where(F.when(at_home, F.col(left_id) < F.col(right_id)).otherwise(F.lit(True)))
     dist = measure.distance(F.col("_fa"), F.col("_fb"), dim)
     near = joined.where(dist < F.lit(radius) if strict else dist <= F.lit(radius))
     if not same_table:
         return near.select(left_id, right_id, dist.alias("distance"), *left_keep, *right_keep)
-    # Two cells meet once, with either id on the left; inside a cell every pair meets twice.
-    at_home = F.col("_off") == F.array(*[F.lit(o) for o in home])
     swapped = F.col(left_id) > F.col(right_id)
     kept = list(zip(left_keep, right_keep, strict=True))
-    return near.where(~at_home | (F.col(left_id) < F.col(right_id))).select(
+    return near.select(
         F.least(left_id, right_id).alias(left_id), F.greatest(left_id, right_id).alias(right_id),
         dist.alias("distance"),
         *[F.when(swapped, F.col(r)).otherwise(F.col(l)).alias(l) for l, r in kept],
@@ -195,7 +199,18 @@ def neighbor_counts(points: DataFrame, radius: float, measure: str | Measure = "
 
 def distinct_neighbor_weights(reps: DataFrame, radius: float, measure: str | Measure = "euclidean",
                               dim: int = 2) -> DataFrame:
-    """``rep_id, n_neighbors`` over collapsed coordinates (own weight included)."""
+    """``rep_id, n_neighbors`` over collapsed coordinates (own weight included).
+
+    Dense areas are counted by whole cells.  Measures without cell bounds
+    (Canberra and custom ones) go through the list of pairs.
+    """
+    from loglode.operators import cells
+    from loglode.session import cut_lineage
+
+    if cells.supports(measure):
+        grid = cells.CellGrid(radius, measure, dim)
+        points = cut_lineage(grid.place(reps.select(F.col("rep_id").alias("id"), "features", F.col("weight").alias("value"))))
+        return cells.near_values(points, points, grid, F.sum).select(F.col("id").alias("rep_id"), F.col("value").alias("n_neighbors"))
     sides = reps.select(F.col("rep_id").alias("rep_a"), "features", F.col("weight").alias("w_a"))
     others = reps.select(F.col("rep_id").alias("rep_b"), "features", F.col("weight").alias("w_b"))
     pairs = distance_pairs(sides, others, radius, measure, dim, "rep_a", "rep_b",
@@ -213,7 +228,7 @@ def _uncrowded(reps: DataFrame, radius: float, dim: int, features: str, crowd: i
     Weighted by points, so that dense areas decide and a far outlier does not.
     """
     while radius > 1e-290:
-        cells = reps.groupBy(*[_cell(F.col(features)[i], radius).alias(f"_k{i}") for i in range(dim)]).agg(
+        cells = reps.groupBy(*[cell_number(F.col(features)[i], radius).alias(f"_k{i}") for i in range(dim)]).agg(
             F.count(F.lit(1)).cast("double").alias("n"))
         if cells.agg(F.sum(F.col("n") * F.col("n")) / F.sum("n")).first()[0] < crowd:
             break

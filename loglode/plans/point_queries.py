@@ -141,10 +141,9 @@ def dbscan_cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def dbscan_eps_sweep(spark: SparkSession, data_dir: str, eps_values=SWEEP_EPS) -> DataFrame:
     """Cluster, core, border and noise counts of DBSCAN at several eps values."""
     pts = valid_points(spark, data_dir).persist()
-    reps, pairs = dbscan.neighbor_pairs(pts, max(eps_values), "euclidean", DIM)
     out = None
     for eps in eps_values:
-        fitted = dbscan.fit_from_pairs(pts, reps, pairs, eps, MIN_PTS, "euclidean", DIM)
+        fitted = dbscan.fit(pts, eps, MIN_PTS, "euclidean", DIM)
         row = dbscan.role_counts(fitted).select(
             F.lit(float(eps)).alias("eps"), "n_clusters", "n_core", "n_border", "n_noise")
         out = row if out is None else out.unionByName(row)
