@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -27,23 +27,25 @@ from loglode.session import cut_lineage
 
 #: How often a cell can be halved, and the point pairs below which two cells are not.
 LEVELS = 8
-FEW_PAIRS = 4096
+FEW_PAIRS = 1 << 16
 
 
-def supports(measure: str | Measure) -> bool:
-    """Whether a measure grows with every coordinate difference and is built from nothing else."""
+#: With more axes, halving a cell leaves hardly two points together.
+MOST_DIMS = 3
+
+
+def supports(measure: str | Measure, dim: int) -> bool:
+    """Whether a measure is built from coordinate differences and grows with each, over few dimensions."""
     measure = measure_of(measure)
-    return measure.function is None and measure.name != "canberra"
+    return measure.function is None and measure.name != "canberra" and dim <= MOST_DIMS
 
 
 class CellGrid:
     """Cells of one radius and measure over points ``id, features, value`` (distinct coordinates)."""
 
-    def __init__(self, radius: float, measure: str | Measure = "euclidean", dim: int = 2,
-                 grid_dims: Sequence[int] | None = None, strict: bool = False):
-        self.measure, self.radius, self.dim, self.strict = measure_of(measure), radius, dim, strict
+    def __init__(self, radius: float, measure: str | Measure = "euclidean", dim: int = 2):
+        self.measure, self.radius, self.dim = measure_of(measure), radius, dim
         self.side = (math.sqrt(radius) if self.measure.name == "sq_euclidean" else radius) * (1 + 1e-9)
-        self.grid_dims = list(range(min(dim, 3))) if grid_dims is None else list(grid_dims)
 
     def place(self, points: DataFrame) -> DataFrame:
         """The points with ``cell`` and ``part``: the cell number on each axis, and the place inside it."""
@@ -58,16 +60,13 @@ class CellGrid:
             .withColumn("part", F.array(*[p.cast("long") for p in part]))
 
     def key(self, level: int) -> Column:
-        """The cell of a placed point after ``level`` halvings; at first only the grid's axes count."""
-        if level == 0:
-            return F.array(*[F.col("cell")[i] for i in self.grid_dims])
+        """The cell of a placed point after ``level`` halvings."""
         return F.array(*[F.shiftleft(F.col("cell")[i], level) + F.shiftright(F.col("part")[i], LEVELS - level)
                          for i in range(self.dim)])
 
     def near(self, differences: list[Column]) -> Column:
         """Whether points with these absolute coordinate differences lie within the radius."""
-        distance = self.measure.combine(differences)
-        return distance < F.lit(self.radius) if self.strict else distance <= F.lit(self.radius)
+        return self.measure.combine(differences) <= F.lit(self.radius)
 
     def _cells(self, points: DataFrame, level: int, side: str, combine: Callable) -> DataFrame:
         keys = [self.key(level).alias(f"{side}_cell")] + ([self.key(level - 1).alias(f"{side}_parent")] if level else [])
@@ -83,7 +82,7 @@ class CellGrid:
         tested by point.  Every pair of points within the radius is in one
         pair of cells.  ``a_value`` and ``b_value`` combine the points' values.
         """
-        offsets = itertools.product((-1, 0, 1), repeat=len(self.grid_dims))
+        offsets = itertools.product((-1, 0, 1), repeat=self.dim)
         shifted = F.array(*[F.array(*[F.col("a_cell")[i] + o for i, o in enumerate(combo)]) for combo in offsets])
         pairs = self._cells(a, 0, "a", combine).withColumn("b_cell", F.explode(shifted)) \
             .join(self._cells(b, 0, "b", combine), "b_cell")

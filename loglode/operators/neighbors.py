@@ -202,12 +202,12 @@ def distinct_neighbor_weights(reps: DataFrame, radius: float, measure: str | Mea
     """``rep_id, n_neighbors`` over collapsed coordinates (own weight included).
 
     Dense areas are counted by whole cells.  Measures without cell bounds
-    (Canberra and custom ones) go through the list of pairs.
+    (Canberra and custom ones) and more than three dimensions go through the list of pairs.
     """
     from loglode.operators import cells
     from loglode.session import cut_lineage
 
-    if cells.supports(measure):
+    if cells.supports(measure, dim):
         grid = cells.CellGrid(radius, measure, dim)
         points = cut_lineage(grid.place(reps.select(F.col("rep_id").alias("id"), "features", F.col("weight").alias("value"))))
         return cells.near_values(points, points, grid, F.sum).select(F.col("id").alias("rep_id"), F.col("value").alias("n_neighbors"))

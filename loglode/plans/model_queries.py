@@ -15,10 +15,10 @@ from pyspark.ml.feature import Word2Vec
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglode.operators import centroids, dbscan, features, leader, linkage, neighbors, topics
+from loglode.operators import balls, centroids, dbscan, features, leader, linkage, neighbors, topics
 from loglode.plans import log_queries
 from loglode.plans.jobs import export_labelled
-from loglode.session import scratch_path
+from loglode.session import cut_lineage, scratch_path
 from loglode.sources import sinks
 
 TFIDF_DIM = features.NUM_BUCKETS
@@ -59,6 +59,19 @@ def sparse_distance_pairs(spark: SparkSession, data_dir: str, threshold: float =
     return pairs.select("vec_a", "vec_b", "n_a", "n_b", F.col("distance").alias("sq_distance"))
 
 
+def tfidf_vector_neighbors(spark: SparkSession, data_dir: str, thresholds: tuple[int, ...] = (1, 5, 20)) -> DataFrame:
+    """For each distinct TF-IDF vector, the lines at a squared distance below each threshold, to choose one for leaders."""
+    vectors, _ = _tfidf_lines(spark, data_dir)
+    distinct = cut_lineage(vectors.groupBy(F.col("tfidf").alias("features")).agg(F.min("line_id").alias("id"), F.count("*").alias("weight")))
+    if distinct.isEmpty():
+        return distinct.select(F.col("id").alias("vec_id"), F.col("weight").alias("n_lines"),
+                               *[F.col("weight").alias(f"within_{t}") for t in thresholds])
+    blocks = balls.in_blocks(distinct)
+    counts = balls.counts_within(blocks, [t ** 0.5 for t in thresholds], strict=True)
+    return blocks.join(counts, "id").select(F.col("id").alias("vec_id"), F.col("weight").alias("n_lines"),
+                                            *[F.col("within")[k].alias(f"within_{t}") for k, t in enumerate(thresholds)])
+
+
 def tfidf_linkage_components(spark: SparkSession, data_dir: str, threshold: float = LINK_THRESHOLD) -> DataFrame:
     """Single-linkage groups of lines (squared distance below the threshold), named by smallest line_id."""
     vectors, distinct = _distinct(spark, data_dir)

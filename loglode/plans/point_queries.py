@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglode.operators import boxes, dbscan, histogram, linalg, neighbors, sketches
+from loglode.operators import balls, boxes, dbscan, histogram, linalg, neighbors, sketches
 from loglode.session import scratch_path
 from loglode.sources import points as point_sources
 from loglode.sources import sinks
@@ -25,6 +25,7 @@ EPS = 0.1
 MIN_PTS = 10
 # Radius per measure for neighbour counts under several measures.
 MEASURE_RADII = {"euclidean": 0.1, "manhattan": 0.12, "chebyshev": 0.08, "canberra": 0.001}
+EMBEDDING_EPS = (1.0, 1.05, 1.1, 1.15, 1.2)
 SWEEP_EPS = (0.05, 0.1, 0.2, 0.4)
 HISTOGRAM_BUCKETS = 16
 
@@ -150,6 +151,20 @@ def dbscan_eps_sweep(spark: SparkSession, data_dir: str, eps_values=SWEEP_EPS) -
     return out
 
 
+def dbscan_on_embeddings_sweep(spark: SparkSession, data_dir: str, eps_values=EMBEDDING_EPS, dim: int = 64) -> DataFrame:
+    """Cluster, core, border and noise counts of DBSCAN (minPts 3) on the usable embeddings at several eps."""
+    x = F.col("features")
+    points = spark.read.parquet(_path(data_dir, "embeddings")).select(
+        F.col("vec_id").alias("id"), F.col("embedding").cast("array<double>").alias("features"), F.lit(1).cast("long").alias("weight")) \
+        .where((F.size(x) == dim) & ~F.exists(x, lambda c: c.isNull() | F.isnan(c) | (F.abs(c) == float("inf"))))
+    roles = balls.dbscan_roles(points, eps_values, 3)
+    counts = roles.groupBy("eps").agg(
+        F.countDistinct("component").alias("n_clusters"),
+        *[F.count(F.when(F.col("role") == role, 1)).alias(f"n_{role}") for role in ("core", "border", "noise")])
+    every = spark.createDataFrame([(float(e),) for e in eps_values], "eps double")
+    return every.join(counts, "eps", "left").fillna(0)
+
+
 def dbscan_predict(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Classify valid probes against the DBSCAN model of the points."""
     probes = spark.read.parquet(_path(data_dir, "probe_points")).select("probe_id", "features")

@@ -46,7 +46,7 @@ def crowds(dim, seed):
     return points + points[:5]
 
 
-@pytest.mark.parametrize("dim, measure", [(2, "euclidean"), (2, "manhattan"), (2, "chebyshev"), (4, "euclidean")])
+@pytest.mark.parametrize("dim, measure", [(2, "euclidean"), (2, "manhattan"), (2, "chebyshev"), (3, "euclidean"), (4, "euclidean")])
 def test_dense_clusters_equal_plain_code(spark, monkeypatch, dim, measure):
     """Few pairs are tested by point here, so that cells are halved several times."""
     monkeypatch.setattr(cells, "FEW_PAIRS", 20)
