@@ -32,16 +32,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def membership_bits(keys: DataFrame, column: str, most_log2: int = 27) -> np.ndarray:
+def membership_bits(keys: DataFrame, column: str, most_log2: int = 27, least_log2: int = 16) -> np.ndarray:
     """A bit table over the low bits of the long ``column``: a key whose bit is 0 is surely absent.
 
     The table has about 16 bits for each key and never more than
-    ``2 ** most_log2`` (16 MB), so it may be sent to every worker whatever the
+    ``2 ** most_log2`` (16 MB) or fewer than ``2 ** least_log2``, so it may be sent to every worker whatever the
     number of keys.  Beyond that size it lets more keys through; the exact
     join that follows decides.
     """
     n = keys.count()
-    log2 = int(min(most_log2, max(16, np.ceil(np.log2(16 * max(n, 1))))))
+    log2 = int(min(most_log2, max(least_log2, np.ceil(np.log2(16 * max(n, 1))))))
     low = F.col(column).bitwiseAND(F.lit((1 << log2) - 1))
     words = (keys.where(F.col(column).isNotNull())
              .select(F.shiftright(low, 6).alias("word"),

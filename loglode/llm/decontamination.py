@@ -2,7 +2,7 @@
 
 Benchmark items leak into corpora as templates: the same question with new
 values.  Texts are therefore reduced to templates first, with a typed
-placeholder for every number, every name inside a sentence and every unit after a number.
+placeholder for every number, every capitalised word and every unit after a number.
 Windows of template tokens are hashed and joined.  What stood in the
 placeholders must then agree: where the item repeats a value, the document
 must repeat its own.
@@ -23,7 +23,7 @@ from loglode.llm.common import CACHED_WORD_BYTES, CACHED_WORDS, maybe_member, me
 
 #: Template tokens in a window; items with fewer tokens are one window, down to MIN_WINDOW.
 WINDOW = 8
-MIN_WINDOW = 4
+MIN_WINDOW = 3
 #: Least share of a window's tokens that are no placeholders; other windows must agree word for word.
 LITERAL = 0.5
 #: Least share of an item's windows that a document must hold.
@@ -40,16 +40,15 @@ _WORD, _TITLE, _NUM, _UNIT, _NONE = range(5)
 _PLACE = {k: xxhash.xxh3_64_intdigest(name) for k, name in ((_TITLE, b"\0name"), (_NUM, b"\0number"), (_UNIT, b"\0unit"))}
 
 
-def _analyse(token: str) -> tuple[bytes, int, bool]:
-    """Lower-cased core of a blank-separated token, its kind, and whether it ends a sentence."""
+def _analyse(token: str) -> tuple[bytes, int]:
+    """Lower-cased core of a blank-separated token, and its kind."""
     core = token.strip(_EDGES)
-    end = token.rstrip("\"'”’»)]")[-1:] in tuple(".!?:…")
     if not core:
-        return b"", _NONE, end
+        return b"", _NONE
     if _NUMBER.fullmatch(core):
-        return core.encode(), _NUM, end
+        return core.encode(), _NUM
     kind = _TITLE if core[0].isupper() and core[1:] == core[1:].lower() else _UNIT if core.lower() in UNITS else _WORD
-    return core.lower().encode(), kind, end
+    return core.lower().encode(), kind
 
 
 class Template:
@@ -64,19 +63,18 @@ class Template:
                 ids.clear()
                 new = set(parts)
             for t in new:
-                core, kind, end = _analyse(t)
-                codes[t], ids[t] = kind + 8 * end, xxhash.xxh3_64_intdigest(core)
-        code = np.fromiter(map(codes.__getitem__, parts), np.int8, len(parts))
+                core, codes[t] = _analyse(t)
+                ids[t] = xxhash.xxh3_64_intdigest(core)
+        kind = np.fromiter(map(codes.__getitem__, parts), np.int8, len(parts))
         own = np.fromiter(map(ids.__getitem__, parts), np.uint64, len(parts))
         for t in new:
             if len(t) > CACHED_WORD_BYTES:
                 del codes[t], ids[t]
-        kind, starts = code % 8, np.r_[True, code[:-1] >= 8][:len(code)]
         self.parts, self.kept = parts, np.flatnonzero(kind != _NONE)
-        kind, starts, self.words = kind[self.kept], starts[self.kept], own[self.kept]
+        kind, self.words = kind[self.kept], own[self.kept]
         self.ids = self.words.copy()
         after_number = np.r_[False, kind[:-1] == _NUM][:len(kind)]
-        kind[(kind == _UNIT) & ~after_number | (kind == _TITLE) & starts] = _WORD
+        kind[(kind == _UNIT) & ~after_number] = _WORD
         for k, name in _PLACE.items():
             self.ids[kind == k] = name
         self.slot = kind != _WORD
@@ -104,8 +102,27 @@ class Template:
         return [_analyse(self.parts[self.kept[k]])[0] for k in range(start, start + size) if self.slot[k]]
 
 
+class KnownWindows:
+    """Two small bit tables over different bits of some window hashes; a window in neither or one is surely another."""
+
+    def __init__(self, windows: DataFrame):
+        self.low = membership_bits(windows, "window", least_log2=22)
+        self.high = membership_bits(windows.select(F.shiftright("window", 27).alias("high")), "high", least_log2=22)
+
+    def __contains__(self, windows: np.ndarray) -> bool:
+        return bool(self.find(windows).any())
+
+    def find(self, windows: np.ndarray) -> np.ndarray:
+        found = maybe_member(self.low, windows)
+        found[found] = maybe_member(self.high, windows[found].view(np.int64) >> 27)
+        return found
+
+
 def _windows(texts: DataFrame, sizes: list[int] | None, wanted=None) -> DataFrame:
-    """``id, window, at, size, slots, n_tokens`` of texts; without ``sizes``, a text's own size up to ``WINDOW``."""
+    """``id, window, at, size, slots`` of texts; without ``sizes``, a text's own size up to ``WINDOW``.
+
+    ``wanted`` are the known windows to return, and those of which a text must have one to be of interest.
+    """
     sc = texts.sparkSession.sparkContext
     caches = sc.broadcast(({}, {}))
 
@@ -114,12 +131,14 @@ def _windows(texts: DataFrame, sizes: list[int] | None, wanted=None) -> DataFram
             rows = []
             for r, text in enumerate(batch.column("text").to_pylist()):
                 t = Template(text, *caches.value)
-                for size in sizes or [min(WINDOW, max(len(t.ids), MIN_WINDOW))]:
-                    window, at, n_template = t.windows(size)
+                cuts = [(size, *t.windows(size)) for size in sizes or [min(WINDOW, max(len(t.ids), MIN_WINDOW))]]
+                if wanted and not any(window in wanted.value[1] for _, window, _, _ in cuts):
+                    continue
+                for size, window, at, n_template in cuts:
                     if not sizes and n_template:          # an item with template windows is told by them alone
                         window, at = window[:n_template], at[:n_template]
                     if wanted:
-                        keep = maybe_member(wanted.value, window)
+                        keep = wanted.value[0].find(window)
                         window, at = window[keep], at[keep]
                     rows += [(r, w, a, size, t.values(a, size)) for w, a in zip(window.view(np.int64).tolist(), at.tolist())]
             r, window, at, size, slots = zip(*rows) if rows else ((),) * 5
@@ -146,18 +165,19 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
         .agg(F.min(F.col(item_col).cast("long")).alias("id")).where("id is not null")
     own = stored(_windows(items, None), "benchmark-windows")
     sizes = [r[0] for r in own.select("size").distinct().collect()]      # at most WINDOW values
-    wanted = spark.sparkContext.broadcast(membership_bits(own, "window"))
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    found = stored(_windows(texts, sizes or [WINDOW], wanted), "document-windows")
     total = own.groupBy(F.col("id").alias("item")).agg(F.countDistinct("at").alias("n_windows"))
     # A document with enough of an item's windows has one of its rarest: only those look for items, so that a
-    # phrase which many items share is not paired with all of them.
+    # phrase which many items share is not paired with all of them, and documents without any are left at once.
     spread = own.groupBy("window").agg(F.count("*").alias("uses"))
-    rarest = own.select("window", F.col("id").alias("item"), "at").join(spread, "window").groupBy("item") \
-        .agg(F.sort_array(F.collect_list(F.struct("uses", "at", "window"))).alias("by_use")).join(total, "item") \
-        .select("item", F.explode(F.slice("by_use", F.lit(1), F.greatest(F.lit(1), (
-            F.col("n_windows") - F.ceil(F.col("n_windows") * min_share - 1e-9) + 1).cast("int")))).alias("w")) \
-        .select("item", "w.window").distinct()
+    rarest = stored(own.select("window", F.col("id").alias("item"), "at").join(spread, "window").groupBy("item")
+                    .agg(F.sort_array(F.collect_list(F.struct("uses", "at", "window"))).alias("by_use")).join(total, "item")
+                    .select("item", F.explode(F.slice("by_use", F.lit(1), F.greatest(F.lit(1), (
+                        F.col("n_windows") - F.ceil(F.col("n_windows") * min_share - 1e-9) + 1).cast("int")))).alias("w"))
+                    .select("item", "w.window").distinct(), "rare-windows")
+    wanted = spark.sparkContext.broadcast((KnownWindows(own), KnownWindows(rarest)))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
+    found = stored(_windows(texts, sizes or [WINDOW], wanted), "document-windows")
+    wanted.destroy()
     candidates = found.select("id", "window").distinct().join(rarest, "window").select("id", "item").distinct()
     item = own.select("window", F.col("id").alias("item"), F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
     # Windows of one copy of an item lie at one distance from the item's own positions.

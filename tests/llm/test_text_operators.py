@@ -193,3 +193,12 @@ def test_archive_round_trip(spark, scratch):
     assert rows["urn:page:1"]["payload"].decode() == body and rows["urn:page:5"]["payload"] == b"" and len(rows) == 5
     only = warc.read_archive(spark, f"{scratch}/archive", payload=False).where("record_type = 'revisit'").collect()
     assert [(r["target_uri"], r["payload_bytes"], r["payload"]) for r in only] == [("u3", len(body.encode()), None)]
+
+
+def test_short_items_and_names_at_sentence_starts_are_found(spark):
+    items = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "Tom has 3 apples. Tom buys 4 more. How many apples does Tom have now?")],
+                                  "item_id long, text string")
+    texts = ["some words before. Who wrote Hamlet? and after", "Anna has 5 apples. Anna buys 9 more. How many apples does Anna have now?",
+             "Anna has 5 apples. Peter buys 9 more. How many apples does Anna have now?", prose(200)]
+    got = {(r.doc_id, r.item_id, r.verbatim) for r in decontamination.benchmark_matches(docs(spark, texts), items).collect()}
+    assert (1, 1, True) in got and (2, 2, False) in got and not {d for d, _, _ in got} & {4}
