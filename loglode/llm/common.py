@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from loglode.session import scratch_path
 
 #: Words remembered by one Python worker before its table is emptied.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
 #: Longer words are hashed each time instead of remembered.
 CACHED_WORD_BYTES = 64
 
@@ -89,3 +89,19 @@ def word_ids(words: list[bytes], cache: dict[bytes, int]) -> np.ndarray:
         if len(w) > CACHED_WORD_BYTES:
             del cache[w]
     return ids
+
+
+#: A random number for each byte, and the factor from one byte of a word to the next.
+_BYTES = np.random.default_rng(1).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_NEXT = np.uint64(0xD6E8FEB86659FD93)
+
+
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """64-bit hashes of many non-empty words at once, without remembering any."""
+    if not words:
+        return np.empty(0, np.uint64)
+    length = np.fromiter(map(len, words), np.int64, len(words))
+    start = np.cumsum(length) - length
+    place = np.arange(int(length.sum())) - np.repeat(start, length)
+    power = np.cumprod(np.r_[np.uint64(1), np.full(int(length.max()) - 1, _NEXT)])
+    return mix(np.add.reduceat(_BYTES[np.frombuffer(b"".join(words), np.uint8)] * power[place], start))

@@ -24,10 +24,10 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglode.llm.common import bounded, maybe_member, membership_bits, mix, stored, word_ids
+from loglode.llm.common import bounded, maybe_member, membership_bits, mix, stored, word_hashes
 
-#: Shorter lines may repeat: headings, bullets, answers.
-MIN_WORDS = 5
+#: Shorter lines may repeat: marks, numbers, one-word answers.
+MIN_BYTES = 10
 #: In shorter lines a changed word changes too much to call them copies.
 MIN_NEAR_WORDS = 10
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -37,8 +37,8 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _CHANGED, _SHORTENED, _WHOLE = range(3)
 
 
-def line_keys(texts: list[bytes | None], min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Text's position, line number and word count of every line with enough words, and six keys of each.
+def line_keys(texts: list[bytes | None], min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Text's position, line number and word count of every line long enough, and six keys of each.
 
     Two keys identify the line's words.  The others are those of its first
     and last half, rounded down and up, one of which survives any single edit.
@@ -48,26 +48,26 @@ def line_keys(texts: list[bytes | None], min_words: int) -> tuple[np.ndarray, np
     for r, text in enumerate(texts):
         for k, line in enumerate(text.split(b"\n") if text else ()):
             words = line.split()
-            n = len(words)
-            if n < min_words:
+            n, whole = len(words), b" ".join(words)
+            if len(whole) < min_bytes:
                 continue
             half = n // 2
             first, last = b" ".join(words[:half]), b" ".join(words[n - half:])
             more, rest = (first + b" " + words[half], words[half] + b" " + last) if n % 2 else (first, last)
             place.append((r, k, n))
-            keys += long_(more + b" " + last), short(first), short(last, 1), short(more), short(rest, 1)
+            keys += long_(whole), short(first), short(last, 1), short(more), short(rest, 1)
     return np.array(place, np.int64).reshape(-1, 3), np.frombuffer(b"".join(keys), np.int64).reshape(-1, 6)
 
 
 class Lines:
     """Word hashes of some lines, with the hash of each line and of its variants."""
 
-    def __init__(self, lines: list[bytes], cache: dict[bytes, int]):
+    def __init__(self, lines: list[bytes]):
         words = [line.split() for line in lines]
         self.count = np.fromiter(map(len, words), np.int64, len(words))
         self.end = np.cumsum(self.count)
         self.start = self.end - self.count
-        ids = word_ids([w for line in words for w in line], cache)
+        ids = word_hashes([w for line in words for w in line])
         self.inverse = np.cumprod(np.r_[np.uint64(1), np.full(len(ids), np.uint64(pow(int(_BASE), -1, 2**64)))])
         power = np.cumprod(np.r_[np.uint64(1), np.full(len(ids), _BASE)])
         self.sums = np.r_[np.uint64(0), np.cumsum(ids * power[:-1])]
@@ -116,7 +116,6 @@ def one_edit_apart(a: list[bytes], b: list[bytes]) -> bool:
 def _near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """``hash_a, hash_b`` of the lines that are one edit from an earlier line."""
     spark = docs.sparkSession
-    cache = spark.sparkContext.broadcast({})
     shared = stored(lines.where(F.col("n_words") >= MIN_NEAR_WORDS - 1)
                     .select("hash_a", F.explode(F.array_distinct("halves")).alias("half"))
                     .groupBy("half").agg(F.min("hash_a").alias("low"), F.max("hash_a").alias("high"))
@@ -136,10 +135,11 @@ def _near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
                     .agg(F.min(F.struct("id", "line")).alias("first"), F.max("late").alias("late"), F.max("early").alias("early"))
                     .select("*", F.col("first.id").bitwiseXOR(F.shiftleft(F.col("first.line").cast("long"), 17)).alias("place")),
                     "near-candidates")
+    halves.destroy()
     places = spark.sparkContext.broadcast(membership_bits(firsts, "place"))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text", 8 << 20):
+        for batch in bounded(batches, "text"):
             texts = [t.split(b"\n") if t else [] for t in batch.column("text").cast(pa.binary()).to_pylist()]
             count = np.array([len(t) for t in texts], np.int64)
             row = np.repeat(np.arange(len(texts)), count)
@@ -148,19 +148,20 @@ def _near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
             picked = [texts[row[k]][line[k]] for k in at]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").take(pa.array(row[at])), pa.array(line[at].astype(np.int32)), pa.array(picked, pa.binary()),
-                 _long(Lines(picked, cache.value).whole())], names=["id", "line", "text", "whole"])
+                 _long(Lines(picked).whole())], names=["id", "line", "text", "whole"])
 
     picked = docs.mapInArrow(pick, "id long, line int, text binary, whole long").dropDuplicates(["id", "line"])
     near = stored(firsts.drop("place").withColumn("id", F.col("first.id")).withColumn("line", F.col("first.line"))
                   .join(picked, ["id", "line"]).drop("id", "line"), "near-texts")
 
+    places.destroy()
     wholes = spark.sparkContext.broadcast(membership_bits(near, "whole"))
 
     def emit(wanted=None):
         def variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in bounded(batches, "text", 1 << 20):
                 late, early = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("late", "early"))
-                key, line, kind = Lines(batch.column("text").to_pylist(), cache.value).variants(late, early, wholes.value)
+                key, line, kind = Lines(batch.column("text").to_pylist()).variants(late, early, wholes.value)
                 if wanted:
                     keep = maybe_member(wanted.value, key)
                     key, line, kind = key[keep], line[keep], kind[keep]
@@ -176,6 +177,8 @@ def _near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     met = stored(emit().groupBy("variant").count().where("count > 1").select("variant"), "equal-variants")
     wanted = spark.sparkContext.broadcast(membership_bits(met, "variant"))
     meeting = stored(emit(wanted), "meeting-lines")
+    wholes.destroy()
+    wanted.destroy()
     whole = F.col("kind") == _WHOLE
     earliest = meeting.groupBy("variant").agg(F.min(F.when(whole, F.col("first"))).alias("as_it_is"),
                                               F.min(F.when(~whole, F.col("first"))).alias("without_word"))
@@ -201,7 +204,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
-            place, keys = line_keys(batch.column("text").cast(pa.binary()).to_pylist(), MIN_WORDS)
+            place, keys = line_keys(batch.column("text").cast(pa.binary()).to_pylist(), MIN_BYTES)
             halves = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * 4), _long(keys[:, 2:].reshape(-1)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").take(pa.array(place[:, 0])), *(pa.array(place[:, k].astype(np.int32)) for k in (1, 2)),
@@ -223,7 +226,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The input with repeated lines cut from ``text_col``, and ``n_dropped`` (long), the number of lines cut.
 
-    Lines of fewer than ``MIN_WORDS`` words always stay; lines of
+    Lines of fewer than ``MIN_BYTES`` bytes always stay; lines of
     ``MIN_NEAR_WORDS`` words or more also go when one word tells them from an
     earlier line, itself kept or not.  Lines are compared as sequences of words, so white
     space does not count.  Rows that repeat an id count as the same document.

@@ -38,7 +38,7 @@ HEADERS = {"record_id": "WARC-Record-ID", "record_type": "WARC-Type", "target_ur
 FILE_BYTES = 128 << 20
 #: Payload bytes in one batch handed to Spark.
 BATCH_BYTES = 8 << 20
-_MANIFEST = "_manifest.json"
+_MANIFEST = "_written"
 _BREAK = b"\r\n\r\n"
 
 
@@ -161,11 +161,12 @@ class WarcReader(ds.DataSourceReader):
         files = [found]
         if found.type == fs.FileType.Directory:
             files = [f for f in store.get_file_info(fs.FileSelector(root, recursive=True)) if f.path.endswith((".warc", ".warc.gz"))]
-            manifest = f"{root}/{_MANIFEST}"
-            if store.get_file_info(manifest).type == fs.FileType.File:
-                with store.open_input_stream(manifest) as f:
-                    committed = set(json.loads(f.read()))
-                files = [f for f in files if f.base_name in committed]
+            lists = [f.path for f in store.get_file_info(fs.FileSelector(root)) if f.base_name.startswith(_MANIFEST)]
+            committed = set()
+            for path in lists:
+                with store.open_input_stream(path) as f:
+                    committed.update(json.loads(f.read()))
+            files = [f for f in files if f.base_name in committed] if lists else files
         out, held = [], FILE_BYTES
         for f in sorted(files, key=lambda x: x.path):
             if held + f.size > FILE_BYTES:
@@ -219,6 +220,8 @@ class WarcWriter(ds.DataSourceArrowWriter):
                 for c in ("record_id", "refers_to"):
                     headers[HEADERS[c]] = row.get(c) and f"<{row[c]}>"
                 headers["WARC-Payload-Digest"] = row.get("payload_digest") and f"sha256:{row['payload_digest']}"
+                if row.get("record_type") == "revisit":
+                    headers["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
                 size += file.write(data := pack(headers, row.get("payload"))) or len(data)
         if file:
             file.close()
@@ -227,7 +230,7 @@ class WarcWriter(ds.DataSourceArrowWriter):
     def commit(self, messages):
         store, root = open_store(self.path)
         store.create_dir(root, recursive=True)
-        with store.open_output_stream(f"{root}/{_MANIFEST}") as f:
+        with store.open_output_stream(f"{root}/{_MANIFEST}-{uuid.uuid4().hex}.json") as f:
             f.write(json.dumps([x for m in messages if m for x in m.files]).encode())
 
 
@@ -249,12 +252,14 @@ class WarcSource(ds.DataSource):
         return WarcReader(schema, self.options)
 
     def writer(self, schema, overwrite):
+        if overwrite:
+            raise ValueError("archives are only added to a folder; write to a new one instead of overwriting")
         return WarcWriter(self.options)
 
 
 def write_pages(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
                 least_bytes: int = 100) -> None:
-    """Archive pages in a new folder: each distinct payload once, as the response of the smallest page id.
+    """Archive pages in a folder, beside the archives already there: each distinct payload once, as the response of the smallest page id.
 
     Other pages with an equal payload of at least ``least_bytes`` become revisit records that refer to it;
     rows that repeat the smallest id are responses too.  A null page has an empty payload.
@@ -270,7 +275,7 @@ def write_pages(pages: DataFrame, path: str, id_col: str = "page_id", url_col: s
     urn = lambda c: F.concat(F.lit("urn:page:"), F.coalesce(c.cast("string"), F.lit("none")))
     (own.join(repeated, "payload_digest", "left").select(
         urn(F.col("id")).alias("record_id"), F.when(again, "revisit").otherwise("response").alias("record_type"), "target_uri",
-        F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
+        F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
         F.when(again, urn(F.col("original"))).alias("refers_to"), "payload_digest", "payload_bytes",
         F.when(~again, F.col("payload")).alias("payload")).write.format("warc").mode("append").save(path))
 

@@ -202,3 +202,20 @@ def test_short_items_and_names_at_sentence_starts_are_found(spark):
              "Anna has 5 apples. Peter buys 9 more. How many apples does Anna have now?", prose(200)]
     got = {(r.doc_id, r.item_id, r.verbatim) for r in decontamination.benchmark_matches(docs(spark, texts), items).collect()}
     assert (1, 1, True) in got and (2, 2, False) in got and not {d for d, _, _ in got} & {4}
+
+
+def test_a_second_archive_leaves_the_first(spark, scratch):
+    pages = spark.createDataFrame([(1, "http://a", "x" * 200), (2, "http://b", "x" * 200)], "page_id long, url string, html string")
+    warc.write_pages(pages, f"{scratch}/warc")
+    warc.write_pages(pages.selectExpr("page_id + 10 as page_id", "url", "html"), f"{scratch}/warc")
+    rows = warc.read_archive(spark, f"{scratch}/warc").collect()
+    assert sorted((r.record_id, r.record_type) for r in rows) == [
+        ("urn:page:1", "response"), ("urn:page:11", "response"), ("urn:page:12", "revisit"), ("urn:page:2", "revisit")]
+    with pytest.raises(Exception, match="only added"):
+        pages.select("url").write.format("warc").mode("overwrite").save(f"{scratch}/warc")
+
+
+def test_short_and_unspaced_repeated_lines_go(spark):
+    texts = [f"{prose(12)}\nRead the full story\n東京都の天気は晴れです\n\n{prose(9)}" for _ in range(4)]
+    got = [r.text.split("\n") for r in line_dedup.drop_repeated_lines(docs(spark, texts)).orderBy("doc_id").collect()]
+    assert len(got[0]) == 5 and all(len(lines) == 3 and lines[1] == "" for lines in got[1:])
