@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglode.llm.common import CACHED_WORD_BYTES, CACHED_WORDS, maybe_member, membership_bits, mix, stored
+from loglode.llm.common import CACHED_WORD_BYTES, maybe_member, membership_bits, mix, stored
 
 #: Template tokens in a window; items with fewer tokens are one window, down to MIN_WINDOW.
 WINDOW = 8
@@ -28,6 +28,8 @@ MIN_WINDOW = 3
 LITERAL = 0.5
 #: Least share of an item's windows that a document must hold.
 MIN_SHARE = 0.5
+#: Tokens remembered by one Python worker before its table is emptied.
+CACHED_TOKENS = 400_000
 #: Words that count as units when they follow a number.
 UNITS = frozenset("""mm cm m km in ft yd mi inch inches foot feet yard yards mile miles metre metres meter meters
     kilometre kilometres kilometer kilometers g kg mg lb lbs oz gram grams kilogram kilograms pound pounds ounce ounces
@@ -54,24 +56,23 @@ def _analyse(token: str) -> tuple[bytes, int]:
 class Template:
     """Template tokens of one text: ids, which of them are placeholders, and the words themselves."""
 
-    def __init__(self, text: str | None, codes: dict[str, int], ids: dict[str, int]):
+    def __init__(self, text: str | None, known: dict[str, int]):
         parts = text.split() if text else []
-        new = set(parts).difference(codes)
+        new = set(parts).difference(known)
         if new:
-            if len(codes) > CACHED_WORDS:
-                codes.clear()
-                ids.clear()
+            if len(known) > CACHED_TOKENS:
+                known.clear()
                 new = set(parts)
-            for t in new:
-                core, codes[t] = _analyse(t)
-                ids[t] = xxhash.xxh3_64_intdigest(core)
-        kind = np.fromiter(map(codes.__getitem__, parts), np.int8, len(parts))
-        own = np.fromiter(map(ids.__getitem__, parts), np.uint64, len(parts))
+            for t in new:                        # a word's hash, with its kind in the last three bits
+                core, kind = _analyse(t)
+                known[t] = xxhash.xxh3_64_intdigest(core) & ~7 | kind
+        own = np.fromiter(map(known.__getitem__, parts), np.uint64, len(parts))
         for t in new:
             if len(t) > CACHED_WORD_BYTES:
-                del codes[t], ids[t]
+                del known[t]
+        kind = (own & np.uint64(7)).astype(np.int8)
         self.parts, self.kept = parts, np.flatnonzero(kind != _NONE)
-        kind, self.words = kind[self.kept], own[self.kept]
+        kind, self.words = kind[self.kept], own[self.kept] >> np.uint64(3)
         self.ids = self.words.copy()
         after_number = np.r_[False, kind[:-1] == _NUM][:len(kind)]
         kind[(kind == _UNIT) & ~after_number] = _WORD
@@ -124,13 +125,13 @@ def _windows(texts: DataFrame, sizes: list[int] | None, wanted=None) -> DataFram
     ``wanted`` are the known windows to return, and those of which a text must have one to be of interest.
     """
     sc = texts.sparkSession.sparkContext
-    caches = sc.broadcast(({}, {}))
+    known = sc.broadcast({})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for r, text in enumerate(batch.column("text").to_pylist()):
-                t = Template(text, *caches.value)
+                t = Template(text, known.value)
                 cuts = [(size, *t.windows(size)) for size in sizes or [min(WINDOW, max(len(t.ids), MIN_WINDOW))]]
                 if wanted and not any(window in wanted.value[1] for _, window, _, _ in cuts):
                     continue
