@@ -18,13 +18,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from loglode.functions import text
 from loglode.functions.syslog import parse_header
-from loglode.operators import centroids, features, histogram, labels, sketches
+from loglode.operators import centroids, features, histogram, labels, precursors, sketches
 from loglode.operators.indexing import dense_index
 from loglode.sources import logs
 
@@ -257,7 +257,7 @@ def metric_events(spark: SparkSession, data_dir: str, as_of: str = COLLECTED_AT)
 
 def export_labelled_events(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                            as_of: str = COLLECTED_AT, metric: str = "logs") -> DataFrame:
-    """Label program clusters and export time-ordered events (written when ``output_dir`` is given)."""
+    """Label program clusters and export time-ordered events (to a new scratch folder unless ``output_dir`` is given)."""
     from loglode.plans.jobs import export_labelled
 
     return export_labelled(_program_lines(spark, data_dir), stop_words(spark, data_dir), as_of,
@@ -330,8 +330,26 @@ def line_length_histogram(spark: SparkSession, data_dir: str, buckets: int = 16)
 
 def log_file_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Lines of plain-text log files or folders, numbered from 0 over all files in order of path."""
-    lines = logs.read_log_files(spark, paths)
-    return dense_index(lines, ["file_path", "block_start", "split_position"]).select("row_index", "file_path", "line")
+    return log_file_positions(spark, paths).select(F.col("position").alias("row_index"), "file_path", "line")
+
+
+def log_file_positions(spark: SparkSession, paths: str | list[str], file_name: Column | None = None) -> DataFrame:
+    """``position, file_path, file_line, line``: lines of plain-text log files, numbered over all files and in each.
+
+    Files follow each other in order of ``file_name``, their path unless given.
+    """
+    lines = logs.read_log_files(spark, paths, file_name)
+    numbered = dense_index(lines, ["file_path", "block_start", "split_position"], "position")
+    first = numbered.groupBy("file_path").agg(F.min("position").alias("first"))
+    return numbered.join(first, "file_path").select("position", "file_path", (F.col("position") - F.col("first")).alias("file_line"), "line")
+
+
+def message_precursors(spark: SparkSession, data_dir: str, window: int = 60, as_of: str = COLLECTED_AT) -> DataFrame:
+    """For each pair of programs, the lines of one with a line of the other shortly before or after on the same host."""
+    header = logs.unique_lines(raw_logs(spark, data_dir)).select(parse_header("line", as_of).alias("h"), text.program("line").alias("kind"))
+    events = header.where("h.epoch is not null").select(F.col("h.host").alias("place"), "h.epoch", F.coalesce("kind", F.lit("")).alias("kind"))
+    return precursors.precursors(events, window).select(F.col("kind").alias("program"), "other", F.col("n_events").alias("n_lines"),
+                                                        "n_before", "n_after")
 
 
 def ingest_log_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None,

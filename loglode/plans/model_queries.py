@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from loglode.operators import balls, centroids, dbscan, features, leader, linkage, neighbors, topics
 from loglode.plans import log_queries
-from loglode.plans.jobs import export_labelled
+from loglode.plans.jobs import export_labelled, label_with_saved_kinds, save_message_kinds
 from loglode.session import cut_lineage, scratch_path
 from loglode.sources import sinks
+from loglode.sources.logs import unique_lines
 
 TFIDF_DIM = features.NUM_BUCKETS
 LINK_THRESHOLD = 20.0          # squared Euclidean distance for leader clustering and linkage
@@ -125,6 +126,15 @@ def export_tfidf_dbscan_events(spark: SparkSession, data_dir: str, output_dir: s
                            output_dir=output_dir, metric="logs.tfidf")
 
 
+def label_new_day(spark: SparkSession, data_dir: str, model_dir: str | None = None, output_dir: str | None = None) -> DataFrame:
+    """Learn the kinds of message from the log, save them, and export a later day's lines with these labels."""
+    model_dir = model_dir or scratch_path(spark, "message-kinds")
+    save_message_kinds(log_queries.long_lines(spark, data_dir), log_queries.stop_words(spark, data_dir), model_dir)
+    new = unique_lines(log_queries.raw_logs(spark, data_dir, "holdout_lines"))
+    return label_with_saved_kinds(new, model_dir, log_queries.COLLECTED_AT, output_dir).select(
+        "unique_id", "epoch", "cluster_id", "label", "host", "line_id", "line")
+
+
 # ------------------------------------------------------------ k-means
 
 def kmeans_fit(spark: SparkSession, data_dir: str, k: int = centroids.NUM_CLUSTERS) -> DataFrame:
