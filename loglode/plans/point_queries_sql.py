@@ -93,21 +93,6 @@ SELECT cluster_id, count(*) AS n_points, count(*) FILTER (WHERE is_core) AS n_co
   count(*) FILTER (WHERE NOT is_core AND cluster_id <> 0) AS n_border, avg(x) AS mean_x, avg(y) AS mean_y,
   min(x) AS min_x, max(x) AS max_x, min(y) AS min_y, max(y) AS max_y FROM result GROUP BY cluster_id"""
 
-DBSCAN_PREDICTIONS = f"""WITH RECURSIVE {_POINTS}, {_DBSCAN},
-probes AS (SELECT probe_id, features[1] AS x, features[2] AS y FROM probe_points
-  WHERE features IS NOT NULL AND len(features) = 2 AND features[1] IS NOT NULL AND features[2] IS NOT NULL),
-near AS (SELECT p.probe_id, r.cluster_id FROM probes p, result r
-  WHERE sqrt((p.x - r.x) ^ 2 + (p.y - r.y) ^ 2) <= 0.1),
-per AS (SELECT probe_id, cluster_id, count(*) AS n FROM near GROUP BY ALL),
-s AS (SELECT probe_id, count(*) AS nn, min(cluster_id) FILTER (WHERE cluster_id <> 0) AS any_c,
-  count(*) FILTER (WHERE cluster_id = 0) AS n_noise FROM near GROUP BY probe_id),
-big AS (SELECT probe_id, min(cluster_id) AS big_c FROM per WHERE cluster_id <> 0 AND n >= 9 GROUP BY probe_id)
-SELECT p.probe_id, coalesce(s.nn, 0)::BIGINT AS n_neighbors,
-  (CASE WHEN big_c IS NOT NULL THEN big_c WHEN any_c IS NOT NULL THEN any_c
-        WHEN coalesce(n_noise, 0) >= 9 THEN -1 ELSE 0 END)::BIGINT AS cluster_id
-FROM probes p LEFT JOIN s USING (probe_id) LEFT JOIN big USING (probe_id)"""
-
-
 def _histogram(values: str) -> str:
     return f"""v AS ({values}),
 s AS (SELECT min(x) AS lo, max(x) AS hi FROM v),

@@ -71,3 +71,20 @@ def test_twenty_thousand_points_within_the_radius(spark):
     assert Counter(r.n_neighbors for r in neighbors.neighbor_counts(pts, 1.0).collect()) == {20_000: 20_000}
     assert {r.cluster_id for r in dbscan.fit(pts, 1.0, 5).select("cluster_id").distinct().collect()} == {1}
     assert time.time() - start < 120        # the list of pairs would hold 200 million
+
+
+def test_predictions_equal_the_rules_over_all_points(spark):
+    """The first rule that holds decides: a cluster with enough neighbours, any cluster, enough noise, else noise."""
+    points = crowds(2, 7)
+    fitted = dbscan.fit(table(spark, points), 0.5, 6).persist()
+    cluster = {r.point_id: r.cluster_id for r in fitted.collect()}
+    rng = random.Random(9)
+    probes = [[rng.uniform(-2, 6), rng.uniform(-2, 6)] for _ in range(150)] + [[99.0, 99.0]]
+    model = spark.createDataFrame([(i, [float(x) for x in p]) for i, p in enumerate(probes)], "probe_id long, features array<double>")
+    want = {}
+    for i, p in enumerate(probes):
+        near = Counter(cluster[j] for j, q in enumerate(points) if DISTANCES["euclidean"](p, q) <= 0.5)
+        some = sorted(c for c in near if c)
+        large = [c for c in some if near[c] >= 5]
+        want[i] = (sum(near.values()), large[0] if large else some[0] if some else -1 if near[0] >= 5 else 0)
+    assert {r.probe_id: (r.n_neighbors, r.cluster_id) for r in dbscan.predict(fitted, model, 0.5, 6).collect()} == want

@@ -53,7 +53,6 @@ CASES = [
     (point_queries.noise_points, point_queries_sql.DBSCAN_NOISE),
     (point_queries.clustered_points, point_queries_sql.DBSCAN_CLUSTERED),
     (point_queries.dbscan_cluster_summary, point_queries_sql.DBSCAN_SUMMARY),
-    (point_queries.dbscan_predict, point_queries_sql.DBSCAN_PREDICTIONS),
     (point_queries.nn_distance_histogram_csv, point_queries_sql.NN_DISTANCE_HISTOGRAM),
     (point_queries.neighbor_count_histogram_csv, point_queries_sql.NEIGHBOR_COUNT_HISTOGRAM),
     (model_queries.logs_tfidf_dbscan, model_queries_sql.LINE_DBSCAN),
