@@ -168,6 +168,42 @@ def test_main_text_without_surroundings(spark):
     assert (got[6], got[7]) == ("", "Alone")
 
 
+def texts_of_pages(spark, pages):
+    """Main text of made-up pages of one host, with an input column named like the result."""
+    rows = [(k, f"http://h.example/{k}", p, "old") for k, p in enumerate(pages)]
+    got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string"))
+    return [r["text"] for r in got.orderBy("page_id").collect()]
+
+
+def test_names_of_the_page_frame_and_of_chapters_drop_no_article(spark):
+    pages = ["<body class='right-sidebar'><p>Story one</p><div class='site-footer'>End</div></body>",
+             "<article class='post has-comments'><p>Story two</p><section class=comments>Nice</section></article>",
+             "<article><p>Story three</p><div class='related-work'><p>Earlier studies</p></div><div class=related>More</div></article>",
+             "<div class='widget'><main><p>Story four</p></main></div><div class=x>Other</div>"]
+    assert texts_of_pages(spark, pages) == ["Story one", "Story two", "Story three\n\nEarlier studies", "Story four"]
+
+
+def test_only_the_template_tells_these_menus_from_articles(spark):
+    stories = [prose(40) for _ in range(6)]
+    page = "<div><p>Home</p><p>About our town</p></div>{}<div><p>{}</p></div><div><p>Call 555 for help</p></div>"
+    pages = [page.format("<div><h2>Today</h2></div>" if k % 2 else "", s) for k, s in enumerate(stories)]
+    assert texts_of_pages(spark, pages) == stories
+    # The only page of a host, and copies of one article, show nothing constant.
+    assert stories[0] in texts_of_pages(spark, pages[:1])[0]
+    copies = [f"<div>{stories[0]}</div><section>Visitor {k}</section>" for k in range(6)]
+    assert all(stories[0] in t for t in texts_of_pages(spark, copies))
+    # A marked article keeps text that all pages share.
+    signed = [f"<article id=post-{k}><p>{s}</p><p>By our staff</p></article>" for k, s in enumerate(stories)]
+    assert texts_of_pages(spark, signed) == [f"{s}\n\nBy our staff" for s in stories]
+
+
+def test_odd_pages(spark):
+    deep = "<div>" * 20_000 + "deep text"
+    assert texts_of_pages(spark, [None, "", "<p>", deep, "<p>" + "x " * 200_000, "no markup", "no markup"]) == [
+        "", "", "", "deep text", ("x " * 200_000).strip(), "no markup", "no markup"]
+    assert texts_of_pages(spark, []) == []
+
+
 def test_layouts_and_marks_survive(spark):
     # Made-up chat turns, some of which hold strings that look like the template's own marks.
     marks = r"a </turn> <\/turn> <turn user> <\\turn b"
