@@ -1,7 +1,8 @@
 """Line-first quality rules, written only with Spark's built-in functions.
 
-Each line is judged alone: navigation bars, boilerplate, shouted lines and
-lines strewn with symbols go.  A document is rejected when too little of it
+Navigation bars, boilerplate, shouted lines and lines strewn with symbols
+go, and so do runs of short lines of which none ends like a sentence: menus
+with one entry a line, in any language.  A document is rejected when too little of it
 is left, when it has too few words, or when most of its words lie in word
 triples that it repeats.
 """
@@ -23,6 +24,10 @@ MIN_KEPT = 0.5
 SENTENCE_END = r"""[.!?:;…。！？]["'”’»)\]]*\s*$"""
 #: A short line that begins like this and ends unlike a sentence is part of a menu.
 MENU_START = r"(?i)^\s*(home|menu|login|log in|search|share|next|previous|skip to)\b"
+#: So many lines in a row of few words that end unlike a sentence are a menu; fewer may be headings.
+MENU_LINES = 5
+MENU_LINE_WORDS = 4
+MENU_LINE_CHARS = 60
 #: Lines of at most so many characters with one of these phrases are boilerplate.
 BOILERPLATE_CHARS = 200
 BOILERPLATE = ("licensed under the", "released under the", "this work is licensed under", "all rights reserved",
@@ -52,6 +57,29 @@ def line_fails(line: Column) -> Column:
             | (symbols >= 3) & (symbols * 2 >= n_words))
 
 
+def line_kinds(lines: Column) -> Column:
+    """One letter a line: ``f`` for a fragment (few words, no sentence ending), ``_`` for a blank line, ``s`` for others."""
+    def kind(line: Column) -> Column:
+        return (F.when(F.length(line) > MENU_LINE_CHARS, "s").when(F.trim(line) == "", "_")
+                .when((F.size(F.split(F.trim(line), " +")) > MENU_LINE_WORDS) | F.rlike(line, F.lit(SENTENCE_END)), "s").otherwise("f"))
+    return F.array_join(F.transform(lines, kind), "")
+
+
+def in_menu(kinds: Column, position: Column) -> Column:
+    """Whether the line at ``position`` (from 0) is one of ``MENU_LINES`` fragments in a row, with a blank line between at most."""
+    reach = 2 * (MENU_LINES - 1)
+    here = f"(?<=^.{{{reach}}})"
+    runs = "|".join("f_?" * k + here + "f" + "_?f" * (MENU_LINES - 1 - k) for k in range(MENU_LINES))
+    around = F.substring(F.concat(F.lit("s" * reach), kinds), position + 1, F.lit(2 * reach + 1))
+    return (F.substring(kinds, position + 1, F.lit(1)) == "f") & F.rlike(around, F.lit(runs))
+
+
+def _clean(lines: Column) -> Column:
+    """The lines that pass, as text.  Being the variable of a lambda, the line kinds are computed once and not for each line."""
+    return F.transform(F.array(line_kinds(lines)), lambda kinds: F.array_join(
+        F.filter(lines, lambda x, i: ~line_fails(x) & ~in_menu(kinds, i)), "\n"))[0]
+
+
 def _repeated_words(d: DataFrame) -> DataFrame:
     """Adds ``n_repeat_words``: words that lie in a word triple found twice or more in the document.
 
@@ -90,7 +118,7 @@ def quality(docs: DataFrame, text_col: str = "text", min_kept: float = MIN_KEPT)
          .withColumn("n_symbols", (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))).cast("long"))
          .withColumn("filled", with_word)
          .withColumn("n_dup_lines", (F.size("filled") - F.size(F.array_distinct("filled"))).cast("long"))
-         .withColumn("clean_text", F.array_join(F.filter("lines", lambda x: ~line_fails(x)), "\n")))
+         .withColumn("clean_text", _clean(F.col("lines"))))
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     good = ~base_failed & (F.length("clean_text") >= min_kept * F.length(text))
     verdict = F.struct("clean_text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

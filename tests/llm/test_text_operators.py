@@ -3,6 +3,7 @@
 import json
 import os
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -108,6 +109,26 @@ def test_quality_figures_and_verdict(spark):
     assert quality_rules.quality(docs(spark, texts)).where("kept").count() == 1
 
 
+def test_menus_of_any_language_go_and_prose_stays(spark):
+    menus = ["Startseite\nProdukte\nÜber uns\n\nKontakt\nImpressum\nWarenkorb", "Accueil\nNos produits\nContact\nPanier\nAide",
+             "Inicio\nProductos\nQuiénes somos\nContacto\nAyuda", "Products\nOur team\nCareers\nPress\nContact"]
+    proses = ["Der Zug kam spät an.\nWir warteten.\nEs regnete „sehr“.", "Le train est en retard.\nNous attendons !\nIl pleut.",
+              "El tren llegó tarde.\n¿Por qué?\nLlovía.", "The train was late.\nWe waited.\nIt rained (a lot)."]
+    headed = "A heading\n\nBy the author\n\n" + prose(30) + ".\n\nAnother heading\nPart two"
+    texts = [f"{p}\n{m}\n{p}" for m, p in zip(menus, proses)] + [headed, *ODD]
+    got = [r["clean_text"] for r in quality_rules.quality(docs(spark, texts)).orderBy("doc_id").collect()]
+    assert got[:4] == [f"{p}\n{p}" if k else f"{p}\n\n{p}" for k, p in enumerate(proses)] and got[4] == headed
+
+    # Against a plain loop over all stretches of fragments, on made-up line kinds.
+    kinds = ["".join(RNG.choices("ffff_s", k=RNG.randint(0, 40))) for _ in range(300)]
+    rows = spark.createDataFrame([(k,) for k in kinds], "kinds string").select("kinds", F.expr("sequence(0, 40)").alias("at")) \
+        .select("kinds", F.transform("at", lambda i: quality_rules.in_menu(F.col("kinds"), i)).alias("menu")).collect()
+    for r in rows:
+        menu = {m.start() + k for m in re.finditer(r"f(?:_?f)*", r["kinds"]) if m[0].count("f") >= quality_rules.MENU_LINES
+                for k, c in enumerate(m[0]) if c == "f"}
+        assert {k for k, is_menu in enumerate(r["menu"]) if is_menu} == menu
+
+
 def test_mixture_follows_the_weights(spark):
     rows = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("x" * 9).alias("text"),
                                       F.when(F.col("id") % 10 == 0, "small").when(F.col("id") % 10 == 1, None).otherwise("large").alias("source"))
