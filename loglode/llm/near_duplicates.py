@@ -423,17 +423,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                    .mapInArrow(_linker(similarity), "a long, b long, tree long").where("a <> b"), "links")
     texts = docs.where(F.col("id").isNotNull())
     near = confirmed(links.select("a", "b").distinct(), texts, shingle_words, similarity)
-    copies = filled.join(sets.where("copies > 1"), ["set_a", "set_b"]).where("id <> rep") \
-        .select(F.col("rep").alias("a"), F.col("id").alias("b"))
-    first = stored(connected_components(near.unionByName(copies), "a", "b"), "components")
+    copies = filled.join(sets.where("copies > 1"), ["set_a", "set_b"]).where("id <> rep").select("id", "rep")
+    # A copy follows the first document of its text.  Only an id with several texts can join groups, so only it needs edges.
+    several = filled.groupBy("id").agg((F.min("set_a") != F.max("set_a")).alias("a"), (F.min("set_b") != F.max("set_b")).alias("b")) \
+        .where("a or b").select("id")
+    bridges = copies.join(several, "id", "left_semi").select(F.col("rep").alias("a"), F.col("id").alias("b"))
+    first = stored(connected_components(near.unionByName(bridges), "a", "b"), "components")
     more = _links_left(links, nodes, reps, first, texts, shingle_words, similarity)
     group = F.coalesce("component", "id")
     for end in ("a", "b"):
         more = more.join(first.withColumnRenamed("node", "id"), F.col(end) == F.col("id"), "left") \
             .withColumn(end, F.coalesce("component", end)).drop("id", "component")
     joined = connected_components(more, "a", "b").select(F.col("node").alias("old"), F.col("component").alias("new"))
-    component = signed.select("id").where("id is not null").distinct().join(first.withColumnRenamed("node", "id"), "id", "left") \
-        .select(F.col("id").alias("node"), group.alias("old")).join(joined, "old", "left") \
+    leads = copies.groupBy("id").agg(F.min("rep").alias("rep")).select(F.col("id").alias("node"), "rep")
+    component = signed.select(F.col("id").alias("node")).where("node is not null").distinct().join(leads, "node", "left") \
+        .select("node", F.coalesce("rep", "node").alias("id")).join(first.withColumnRenamed("node", "id"), "id", "left") \
+        .select("node", group.alias("old")).join(joined, "old", "left") \
         .select("node", F.coalesce("new", "old").alias("component"))
     return (signed.select("id", "n_shingles").join(component.withColumnRenamed("node", "id"), "id", "left")
             .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"),

@@ -109,6 +109,14 @@ def test_quality_figures_and_verdict(spark):
     assert quality_rules.quality(docs(spark, texts)).where("kept").count() == 1
 
 
+def test_an_id_with_two_texts_joins_their_copies(spark):
+    a, b = prose(60), prose(60)
+    rows = [(4, a), (2, a), (3, b), (7, b), (9, a), (9, b), (5, prose(60)), (None, a)]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"], r["kept"]) for r in got) == [
+        (0, None, True), (2, 2, True), (3, 2, False), (4, 2, False), (5, 5, True), (7, 2, False), (9, 2, False), (9, 2, False)]
+
+
 def test_menus_of_any_language_go_and_prose_stays(spark):
     menus = ["Startseite\nProdukte\nÜber uns\n\nKontakt\nImpressum\nWarenkorb", "Accueil\nNos produits\nContact\nPanier\nAide",
              "Inicio\nProductos\nQuiénes somos\nContacto\nAyuda", "Products\nOur team\nCareers\nPress\nContact"]
