@@ -238,38 +238,50 @@ def lda_log_likelihood(spark: SparkSession, data_dir: str, k: int = topics.NUM_T
         "n_documents", (F.lit(float(ll)) / F.lit(float(n))).alias("log_likelihood_per_document"))
 
 
-def _export_topics(spark, data_dir, clustered, output_dir, folder, metric):
-    out = None if output_dir is None else os.path.join(output_dir, folder)
+def _report_topics(model, words: DataFrame, vocab: DataFrame, output_dir: str) -> None:
+    """Write the size of the corpus (``corpus``) and every topic's terms (``topics``)."""
+    features.corpus_summary(words, vocab).write.mode("overwrite").parquet(os.path.join(output_dir, "corpus"))
+    topics.describe_topics(model, vocab).write.mode("overwrite").parquet(os.path.join(output_dir, "topics"))
+
+
+def _export_topics(spark: SparkSession, data_dir: str, clustered: DataFrame, output_dir: str) -> DataFrame:
     return export_labelled(clustered, log_queries.stop_words(spark, data_dir), log_queries.COLLECTED_AT,
-                           output_dir=out, metric=metric)
+                           output_dir=os.path.join(output_dir, "clusters-lda"), metric="logs.lda")
 
 
 def logs_lda_em(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                 k: int = topics.NUM_TOPICS) -> DataFrame:
-    """EM topic model: each line's dominant topic, reports, and labelled events (``clusters-lda``)."""
+    """EM topic model: each line's dominant topic as labelled events.
+
+    Writes ``corpus``, ``topics``, ``fit`` (log-likelihood, whole and per
+    document) and ``clusters-lda`` to ``output_dir``, or else to a new folder
+    under the checkpoint folder.
+    """
+    output_dir = output_dir or scratch_path(spark, "topics-em")
     words, vocab, terms, docs = _lda_corpus(spark, data_dir)
     model = topics.fit_lda(docs, k=k, optimizer="em", seed=SEED)
     scored = topics.topic_of_distribution(model.transform(docs))
     clustered = scored.select("line_id", "line", F.col("topic").alias("cluster_id"))
-    if output_dir is not None:
-        summary = features.corpus_summary(words, vocab)
-        summary.write.mode("overwrite").parquet(os.path.join(output_dir, "corpus"))
-        topics.describe_topics(model, vocab).write.mode("overwrite").parquet(os.path.join(output_dir, "topics"))
-        fit = docs.agg(F.count(F.lit(1)).alias("n_documents")).withColumn("log_likelihood", F.lit(model.trainingLogLikelihood()))
-        fit.write.mode("overwrite").parquet(os.path.join(output_dir, "fit"))
-    return _export_topics(spark, data_dir, clustered, output_dir, "clusters-lda", "logs.lda")
+    _report_topics(model, words, vocab, output_dir)
+    fit = docs.agg(F.count(F.lit(1)).alias("n_documents")).withColumn("log_likelihood", F.lit(model.trainingLogLikelihood()))
+    fit.withColumn("log_likelihood_per_document", F.try_divide("log_likelihood", "n_documents")) \
+        .write.mode("overwrite").parquet(os.path.join(output_dir, "fit"))
+    return _export_topics(spark, data_dir, clustered, output_dir)
 
 
 def logs_lda_online(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                     k: int = topics.NUM_TOPICS) -> DataFrame:
-    """Default job: online topic model; lines scored by counts × topic weights; reports and events."""
+    """Online topic model: lines scored by counts times topic weights, as labelled events.
+
+    Writes ``corpus``, ``topics`` and ``clusters-lda`` to ``output_dir``, or
+    else to a new folder under the checkpoint folder.
+    """
+    output_dir = output_dir or scratch_path(spark, "topics-online")
     words, vocab, terms, docs = _lda_corpus(spark, data_dir)
     model = topics.fit_lda(docs, k=k, optimizer="online", seed=SEED, n_docs=docs.count())
     weights = topics.topic_term_weights(model, terms, spark)
     scored = topics.score_by_weights(words, weights, k, terms_hint=len(terms))
     clustered = scored.join(words.select("line_id", "line"), "line_id").select(
         "line_id", "line", F.col("topic").alias("cluster_id"))
-    if output_dir is not None:
-        features.corpus_summary(words, vocab).write.mode("overwrite").parquet(os.path.join(output_dir, "corpus"))
-        topics.describe_topics(model, vocab).write.mode("overwrite").parquet(os.path.join(output_dir, "topics"))
-    return _export_topics(spark, data_dir, clustered, output_dir, "clusters-lda", "logs.lda")
+    _report_topics(model, words, vocab, output_dir)
+    return _export_topics(spark, data_dir, clustered, output_dir)

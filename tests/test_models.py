@@ -1,5 +1,7 @@
 """Fitted models: invariants that hold whatever the random start."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from loglode.operators import features
@@ -34,3 +36,19 @@ def test_word_vectors_cover_frequent_words(spark, data_root):
     frequent = log_queries.word_counts(spark, folder).where("count >= 5").select("term")
     assert sorted(r[0] for r in vectors.select("term").collect()) == sorted(r[0] for r in frequent.collect())
     assert vectors.where(F.size("vector") != 100).count() == 0
+
+
+def test_topic_jobs_leave_their_reports(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    size = log_queries.corpus_summary(spark, folder).first()
+    for job, reports in ((model_queries.logs_lda_em, 3), (model_queries.logs_lda_online, 2)):
+        out = os.path.join(scratch, job.__name__)
+        events = job(spark, folder, output_dir=out, k=3)
+        written = [spark.read.parquet(os.path.join(out, name)) for name in ("corpus", "topics", "fit")[:reports]]
+        assert written[0].first() == size
+        assert written[1].groupBy("topic").agg(F.sum("weight").alias("s")).where("abs(s - 1) < 1e-6").count() == 3
+        if reports == 3:
+            fit = written[2].first()
+            assert fit["log_likelihood"] < 0
+            assert abs(fit["log_likelihood_per_document"] * size["n_documents"] - fit["log_likelihood"]) < 1e-3
+        assert spark.read.text(os.path.join(out, "clusters-lda", "TS")).count() == events.count()
