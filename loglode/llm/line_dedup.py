@@ -216,8 +216,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     again = lines.groupBy("hash_a", "hash_b").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n")) \
         .where("n > 1").select("hash_a", "hash_b", "first")
     near = _near_lines(docs, lines).withColumn("first", F.lit(None).cast("struct<id: long, line: int>"))
-    marked = again.unionByName(near).groupBy("hash_a", "hash_b") \
-        .agg(F.max("first").alias("first"), F.max(F.col("first").isNull()).alias("near"))
+    # Stored, so that the join reads it by a plain shuffle: only then can Spark spread the rows of a very common line.
+    marked = stored(again.unionByName(near).groupBy("hash_a", "hash_b")
+                    .agg(F.max("first").alias("first"), F.max(F.col("first").isNull()).alias("near")), "repeated-lines")
     return (lines.select("id", "line", "hash_a", "hash_b").join(marked, ["hash_a", "hash_b"])
             .where(F.col("near") | (F.struct("id", "line") != F.col("first")))
             .groupBy("id").agg(F.collect_set("line").alias("dropped")))
