@@ -2,9 +2,10 @@
 
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from loglode.operators import features
+from loglode.operators import features, topics
 from loglode.plans import log_queries, model_queries
 
 
@@ -21,9 +22,9 @@ def test_kmeans_job_invariants(spark, data_root):
 
 def test_topic_descriptions_are_distributions(spark, data_root):
     folder = f"{data_root}/sf0.001"
-    topics = model_queries.describe_topics(spark, folder, k=5).persist()
-    sums = topics.groupBy("topic").agg(F.sum("weight").alias("s"), F.count("term").alias("n"),
-                                       F.countDistinct("term").alias("d")).collect()
+    described = model_queries.describe_topics(spark, folder, k=5).persist()
+    sums = described.groupBy("topic").agg(F.sum("weight").alias("s"), F.count("term").alias("n"),
+                                          F.countDistinct("term").alias("d")).collect()
     n_terms = log_queries.build_vocabulary(spark, folder).count()
     assert len(sums) == 5
     for r in sums:
@@ -52,3 +53,15 @@ def test_topic_jobs_leave_their_reports(spark, data_root, scratch):
             assert fit["log_likelihood"] < 0
             assert abs(fit["log_likelihood_per_document"] * size["n_documents"] - fit["log_likelihood"]) < 1e-3
         assert spark.read.text(os.path.join(out, "clusters-lda", "TS")).count() == events.count()
+
+
+def test_a_document_that_stands_for_many_lines_counts_as_often(spark):
+    schema = "line_id bigint, bag struct<terms: array<int>, counts: array<double>>, n_lines bigint"
+    kinds = [(([0, 1], [2.0, 1.0]), 3), (([2, 3], [1.0, 1.0]), 2), (([], []), 4)]
+    together = spark.createDataFrame([(i, bag, n) for i, (bag, n) in enumerate(kinds)], schema)
+    apart = spark.createDataFrame([(10 * i + j, bag, 1) for i, (bag, n) in enumerate(kinds) for j in range(n)], schema)
+    a, b = (topics.fit_lda(docs, 4, k=2, optimizer="em", seed=3) for docs in (together, apart))
+    assert np.allclose(a.weights, b.weights) and abs(a.log_likelihood - b.log_likelihood) < 1e-6
+    assert abs(a.weights.sum() - 4 * 2 * 0.1 - (3 * 3 + 2 * 2)) < 1e-6         # every word of every line, and the smoothing
+    online = topics.fit_lda(together, 4, k=2, optimizer="online", seed=3)
+    assert online.weights.shape == (4, 2) and (online.weights > 0).all()
