@@ -118,3 +118,10 @@ def test_length_boundary(spark, n, kept):
     assert len(line) == n
     df = spark.createDataFrame([(1, line), (2, None)], "line_id long, line string")
     assert logs.unique_lines(df, logs.MIN_LINE_LENGTH).count() == (1 if kept else 0)
+
+
+def test_header_splits_each_line_once(spark):
+    lines = spark.createDataFrame([("Feb 29 10:00:00 web x",), ("Dec 31 23:59:59 web ",), ("Jan 5 00:00:00 ",), ("",), (None,)], "line string")
+    epochs = lines.select(syslog.parse_header("line", "2026-01-05 00:00:00")["epoch"].alias("epoch"))
+    assert [r["epoch"] for r in epochs.collect()] == [None, 1767225599, None, None, None]
+    assert epochs._jdf.queryExecution().optimizedPlan().toString().count("split(") <= 1
