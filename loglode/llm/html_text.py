@@ -6,7 +6,9 @@ children are matched in order so that as many nodes as possible pair up.
 Every page is then aligned with the template of its host: text that is the
 same on all pages belongs to the template, text that varies fills a slot.
 Menus, footers, adverts and the like may vary too; those are told by their
-elements, roles and class names.
+elements, roles and class names.  A marked article fills one slot as a whole,
+so it keeps lines that all articles share, such as the name of the author,
+while a box marked as an article that is the same everywhere is left out.
 
 Text is constant only if different pages agree on it.  Pages are told apart
 by their prose, so copies of one article under several addresses count as
@@ -62,18 +64,22 @@ _ARTICLE = ("article", "main")
 #: Elements that hold the page and are never surroundings.
 _FRAME = ("html", "body", *_ARTICLE)
 #: Elements whose equal siblings may serve different ends; others, such as paragraphs, count as one slot.
-_CONTAINERS = frozenset("div section ul ol dl table center fieldset".split())
+_CONTAINERS = frozenset("article div section ul ol dl table center fieldset".split())
 
 
 class Node:
-    """An element of a page: label (tag and classes), children, the text blocks that start in it, and what marks it as surroundings."""
-    __slots__ = ("label", "tag", "chrome", "named", "children", "blocks", "parent", "constant")
+    """An element of a page: label (tag and classes), children, the text blocks of its slot, and what marks it as surroundings.
+
+    The text of a ``whole`` element, an article or a ``main`` without articles, fills one slot.
+    """
+    __slots__ = ("label", "tag", "chrome", "named", "children", "blocks", "parent", "constant", "whole")
 
     def __init__(self, label: str, tag: str, chrome: bool, named: bool, parent: Node | None):
         self.label, self.tag, self.chrome, self.named, self.parent = label, tag, chrome, named, parent
         self.children: list[Node] = []
         self.blocks: list[str] = []
         self.constant = False
+        self.whole = tag in _ARTICLE
 
 
 @lru_cache(100_000)
@@ -101,20 +107,21 @@ def parse(source: str) -> tuple[Node, list[tuple[Node, str]]]:
     root = node = Node("#page", "#page", False, False, None)
     blocks: list[tuple[Node, str]] = []
     text: list[str] = []
-    owner, at, articles = root, 0, 0
+    owner, at = root, 0
+    articles: list[Node] = []                # those still open
     outermost: list[Node] = []
 
     def close_block():
         whole = " ".join(html.unescape("".join(text)).split())
         if whole:
-            owner.blocks.append(whole)
             blocks.append((owner, whole))
         text.clear()
 
     def leave(to: Node):
-        nonlocal node, articles
+        nonlocal node
         while node is not to:
-            articles -= node.tag in _ARTICLE
+            if node.tag in _ARTICLE:
+                articles.pop()
             node = node.parent
 
     for m in _MARKUP.finditer(source):
@@ -145,12 +152,14 @@ def parse(source: str) -> tuple[Node, list[tuple[Node, str]]]:
             while up.parent and up.tag in closed:
                 up = up.parent
             leave(up)
-            node = _opened(tag, m[4], node, articles > 0)
+            node = _opened(tag, m[4], node, bool(articles))
             node.parent.children.append(node)
             if tag in _ARTICLE:
                 if not articles:
                     outermost.append(node)
-                articles += 1
+                elif articles[-1].tag == "main":
+                    articles[-1].whole = False
+                articles.append(node)
     if not text:
         owner = node
     text.append(source[at:])
@@ -166,15 +175,14 @@ def _hash(blocks: list[str]) -> int:
     return xxhash.xxh3_64_intdigest("\n".join(blocks).encode("utf-8", "replace"))
 
 
-def skeleton(root: Node, article: list[str], members: dict[int, list[Node]] | None = None) -> list:
+def skeleton(root: Node, members: dict[int, list[Node]] | None = None) -> list:
     """Template of one page: nodes of ``[label, lowest and highest text hash, lowest and highest page, children]``.
 
-    A node without text has a lowest value above its highest.  ``article``
-    is the text of the marked article, if any; it tells pages apart, otherwise
-    the slot with most prose does.  ``members`` receives the page's elements by
-    the ``id`` of their template node.
+    A node without text has a lowest value above its highest.  Pages are told
+    apart by the marked article with most prose, or else by the slot with most.
+    ``members`` receives the page's elements by the ``id`` of their template node.
     """
-    parts, prose = [], [(0, 0)]
+    parts, prose, articles = [], [(0, 0)], []
 
     def fold(nodes: list[Node], depth: int) -> list:
         groups: list[list[Node]] = []
@@ -192,8 +200,9 @@ def skeleton(root: Node, article: list[str], members: dict[int, list[Node]] | No
             blocks = [b for n in group for b in n.blocks]
             text = _hash(blocks) if blocks else None
             if blocks:
-                prose.append((sum(len(b) ** 2 for b in blocks), text))      # squares: a paragraph outweighs a long menu
-            inner = [] if group[0].tag in _ARTICLE or depth == DEPTH else fold([c for n in group for c in n.children], depth + 1)
+                # Squares: a paragraph outweighs a long menu.
+                (articles if group[0].whole else prose).append((sum(len(b) ** 2 for b in blocks), text))
+            inner = [] if depth == DEPTH else fold([c for n in group if not n.whole for c in n.children], depth + 1)
             out.append([group[0].label, *((text, text) if blocks else _NO_TEXT), *_NO_TEXT, inner])
             parts.append(out[-1])
             if members is not None:
@@ -201,7 +210,7 @@ def skeleton(root: Node, article: list[str], members: dict[int, list[Node]] | No
         return out
 
     template = fold(root.children, 0)
-    page = _hash(article) if article else max(prose)[1]
+    page = max(articles or prose)[1]
     for part in parts:
         if part[1] <= part[2]:
             part[3] = part[4] = page
@@ -261,53 +270,54 @@ def _both(x: list, y: list) -> list:
     return [x[0], min(x[1], y[1]), max(x[2], y[2]), min(x[3], y[3]), max(x[4], y[4]), merge(x[5], y[5])]
 
 
-def _sorted_out(blocks: list[tuple[Node, str]]) -> list[tuple[Node, str, bool]]:
-    """Text blocks outside surroundings, and whether each lies in an article."""
-    known: dict[int, tuple[bool, bool]] = {id(None): (False, False)}
+def _slots(blocks: list[tuple[Node, str]]) -> list[tuple[Node, str, bool]]:
+    """Text blocks outside surroundings, each with the element whose slot it fills and whether it lies in an article."""
+    known: dict[int, tuple[bool, bool, Node | None]] = {id(None): (False, False, None)}
     out = []
     for owner, text in blocks:
         node, chain = owner, []
         while id(node) not in known:
             chain.append(node)
             node = node.parent
-        drop, article = known[id(node)]
+        drop, article, whole = known[id(node)]
         for n in reversed(chain):
-            drop, article = drop or n.chrome or n.named, article or n.tag in _ARTICLE
-            known[id(n)] = drop, article
+            drop, article, whole = drop or n.chrome or n.named, article or n.tag in _ARTICLE, whole or (n if n.whole else None)
+            known[id(n)] = drop, article, whole
         if not drop:
-            out.append((owner, text, article))
+            slot = whole or owner
+            slot.blocks.append(text)
+            out.append((slot, text, article))
     return out
 
 
 def page_template(source: str) -> list:
     """The template that a single page gives."""
     root, blocks = parse(source)
-    return skeleton(root, [text for _, text, article in _sorted_out(blocks) if article])
+    _slots(blocks)
+    return skeleton(root)
 
 
 def main_text(source: str | None, template: list = ()) -> str:
     """Text blocks of the article, joined by empty lines; empty for a null or textless page.
 
-    Where a page has an ``article`` or ``main`` element with text, all of that
-    counts, otherwise the text that fills slots of the host's ``template``.
+    The page is aligned with its host's ``template``, and the text that fills
+    slots counts.  Where some of it lies in an ``article`` or ``main`` element,
+    only that does.
     """
     if not source:
         return ""
     root, blocks = parse(source)
-    kept = _sorted_out(blocks)
-    article = [text for _, text, inside in kept if inside]
-    if article:
-        return "\n\n".join(article)
+    slots = _slots(blocks)
     members: dict[int, list[Node]] = {}
-    own = skeleton(root, article, members)
-    todo = [(own, template)]
+    todo = [(skeleton(root, members), template)]
     while todo:
         for mine, known in align(*todo.pop()):
             if mine and known:
                 for node in members[id(mine)]:
                     node.constant = known[1] == known[2] and known[3] < known[4]
                 todo.append((mine[5], known[5]))
-    return "\n\n".join(text for owner, text, _ in kept if not owner.constant)
+    varying = [(text, article) for slot, text, article in slots if not slot.constant]
+    return "\n\n".join([text for text, article in varying if article] or [text for text, _ in varying])
 
 
 def host_templates(pages: DataFrame, html_col: str) -> DataFrame:

@@ -226,6 +226,16 @@ def test_only_the_template_tells_these_menus_from_articles(spark):
     assert texts_of_pages(spark, signed) == [f"{s}\n\nBy our staff" for s in stories]
 
 
+def test_the_template_tells_boxes_marked_as_articles_from_the_article(spark):
+    stories = [prose(40) for _ in range(6)]
+    box = "<article class=club><h2>Reading club</h2><p>Meets every Monday</p></article>"
+    for page in (f"<article><p>{{}}</p></article>{box}", f"<main><h2>Stories</h2>{box}<article><p>{{}}</p></article></main>"):
+        assert texts_of_pages(spark, [page.format(s) for s in stories]) == stories
+    # Copies of one story keep it, whatever stands beside it.
+    copies = [f"<article><p>{stories[0]}</p></article><article><p>Visitor {k}</p></article>" for k in range(6)]
+    assert texts_of_pages(spark, copies) == [f"{stories[0]}\n\nVisitor {k}" for k in range(6)]
+
+
 def test_odd_pages(spark):
     deep = "<div>" * 20_000 + "deep text"
     assert texts_of_pages(spark, [None, "", "<p>", deep, "<p>" + "x " * 200_000, "no markup", "no markup"]) == [
