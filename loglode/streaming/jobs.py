@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loglode.functions import hashing, text
-from loglode.functions.syslog import parse_header
+from loglode.functions.syslog import parse_header, valid_headers
 from loglode.operators import centroids, features
 from loglode.streaming.sinks import batch_writer, latest_per_key, read_batches
 
@@ -88,9 +88,7 @@ def read_records(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _valid_events(stream: DataFrame, as_of: str, lateness: str | None = None) -> DataFrame:
-    parsed = _parsed(stream.where(F.col("line").isNotNull()), as_of)
-    good = parsed.where(F.col("_h.event_time").isNotNull()).select(
-        "line_id", "received_at", F.col("_h.event_time").alias("event_time"), F.col("_h.host").alias("host"))
+    good = stream.where(F.col("line").isNotNull()).select("line_id", "received_at", F.inline(valid_headers("line", as_of)))
     if lateness is None:
         return good.dropDuplicates(["line_id"])
     # Copies of a line share its header time, so one event-time watermark
