@@ -18,10 +18,12 @@ def precursors(events: DataFrame, window: int = 60) -> DataFrame:
 
     ``n_before`` counts the events of ``kind`` with some event of ``other`` in
     the same place 1 to ``window`` seconds earlier, ``n_after`` those with one
-    as much later; pairs of kinds without either are left out.
+    as much later; pairs of kinds without either are left out.  The events are
+    read once; their counts by second are kept, since three steps need them.
     """
     seconds = events.groupBy("place", "kind", "epoch").agg(F.count("*").alias("n")) \
-        .withColumn("bucket", F.floor(F.col("epoch") / window)).withColumn("s", F.col("epoch") - F.col("bucket") * window)
+        .withColumn("bucket", F.floor(F.col("epoch") / window)).withColumn("s", F.col("epoch") - F.col("bucket") * window) \
+        .persist()
     spans = seconds.groupBy("place", "bucket", F.col("kind").alias("other")).agg(F.min("s").alias("first"), F.max("s").alias("last"))
     # Each bucket also learns the last second of the bucket before it, and the first of the next.
     shifts = F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1)))

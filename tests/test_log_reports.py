@@ -1,9 +1,27 @@
 """Reports over log lines read each line once."""
 
+from pyspark.sql import functions as F
+
+from loglode.operators import precursors
 from loglode.plans import log_queries
 from loglode.sources import logs
 
 
+def test_events_are_read_once_to_find_precursors(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(kind):
+        read.add(1)
+        return kind
+
+    events = spark.createDataFrame([("h", k, "ab"[k % 2]) for k in range(40)], "place string, epoch long, kind string")
+    found = precursors.precursors(events.select("place", "epoch", counted("kind").alias("kind")))
+    assert sorted(map(tuple, found.collect())) == [
+        ("a", "a", 20, 19, 19), ("a", "b", 20, 19, 20), ("b", "a", 20, 20, 19), ("b", "b", 20, 19, 19)]
+    assert read.value == 40
+
+
 def test_reports_read_the_header_of_each_line_once(spark, scratch):
     # Made-up lines: two with a header, one without, and one with nothing after its host.
     lines = ["Jan  3 10:00:00 web cron[7]: started", "Jan  3 11:00:00 web cron[7]: started", "no header here at all", "Jan  3 12:00:00 web "]
