@@ -1,8 +1,8 @@
-"""Reports over log lines read each line once."""
+"""Reports over log lines read each line once and leave large groups of lines spread."""
 
 from pyspark.sql import functions as F
 
-from loglode.operators import precursors
+from loglode.operators import labels, precursors
 from loglode.plans import log_queries
 from loglode.sources import logs
 
@@ -22,6 +22,19 @@ def test_events_are_read_once_to_find_precursors(spark):
     assert read.value == 40
 
 
+def test_lines_of_one_large_cluster_stay_spread(spark):
+    lines = spark.range(400, numPartitions=4).select(F.col("id").alias("line_id"), F.lit("cron").alias("program"))
+    names = spark.createDataFrame([(0, "cron", "started_job"), (1, "sshd", "closed")], "cluster_id int, program string, label string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")       # as for tables whose size Spark cannot tell
+    try:
+        joined = labels.label_lines(labels.attach_cluster_ids(lines, names), names)
+        parts = joined.groupBy(F.spark_partition_id().alias("part"), "cluster_id", "label").count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(tuple(r)[1:] for r in parts) == [(0, "started_job", 100)] * 4
+
+
 def test_reports_read_the_header_of_each_line_once(spark, scratch):
     # Made-up lines: two with a header, one without, and one with nothing after its host.
     lines = ["Jan  3 10:00:00 web cron[7]: started", "Jan  3 11:00:00 web cron[7]: started", "no header here at all", "Jan  3 12:00:00 web "]
