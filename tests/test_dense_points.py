@@ -5,6 +5,7 @@ import random
 import time
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from loglode.operators import cells, dbscan, neighbors
@@ -73,6 +74,18 @@ def test_twenty_thousand_points_within_the_radius(spark):
     assert time.time() - start < 120        # the list of pairs would hold 200 million
 
 
+def test_many_points_on_the_edge_of_the_radius(spark):
+    rng = random.Random(2)
+    points = np.array([(rng.random() * 8, rng.random() * 8) for _ in range(100_000)])
+    pts = table(spark, points.tolist()).persist()
+    pts.count()
+    start = time.time()
+    counts = {r.point_id: r.n_neighbors for r in neighbors.neighbor_counts(pts, 1.0).collect()}
+    assert time.time() - start < 60         # 700 million pairs lie in neighbouring cells
+    for i in range(0, 100_000, 10_000):
+        assert counts[i] == (np.sqrt(((points - points[i]) ** 2).sum(axis=1)) <= 1.0).sum()
+
+
 def test_predictions_equal_the_rules_over_all_points(spark):
     """The first rule that holds decides: a cluster with enough neighbours, any cluster, enough noise, else noise."""
     points = crowds(2, 7)
