@@ -86,6 +86,20 @@ def test_many_points_on_the_edge_of_the_radius(spark):
         assert counts[i] == (np.sqrt(((points - points[i]) ** 2).sum(axis=1)) <= 1.0).sum()
 
 
+def test_twenty_thousand_points_within_a_relative_radius(spark):
+    """Canberra distances around the origin, and a crowd of which every point is near every other."""
+    rng = random.Random(3)
+    some = [(0, 0), (0, 1), (0, 1.01), (-5, 1), (5, 1), (1e300, -1e-300), (1.001e300, -1e-300), (99, 101), (101, 99)] \
+        + [(rng.choice((-1, 1)) * math.exp(rng.gauss(0, .05)), rng.gauss(3, .1)) for _ in range(300)]
+    near = [sum(sum(abs(x - y) / (abs(x) + abs(y)) if x or y else 0 for x, y in zip(p, q)) <= .02 for q in some) for p in some]
+    assert {r.point_id: r.n_neighbors for r in neighbors.neighbor_counts(table(spark, some), .02, "canberra").collect()} == dict(enumerate(near))
+    crowd = table(spark, [(100 + rng.random(), -100 - rng.random()) for _ in range(20_000)]).persist()
+    crowd.count()
+    start = time.time()
+    assert Counter(r.n_neighbors for r in neighbors.neighbor_counts(crowd, .02, "canberra").collect()) == {20_000: 20_000}
+    assert time.time() - start < 60         # the list of pairs would hold 200 million
+
+
 def test_predictions_equal_the_rules_over_all_points(spark):
     """The first rule that holds decides: a cluster with enough neighbours, any cluster, enough noise, else noise."""
     points = crowds(2, 7)
