@@ -100,6 +100,14 @@ def test_twenty_thousand_points_within_a_relative_radius(spark):
     assert time.time() - start < 60         # the list of pairs would hold 200 million
 
 
+def test_points_that_agree_in_the_first_dimensions_do_not_meet(spark):
+    pts = table(spark, [(0, 0, 0, i // 200, i % 200) for i in range(40_000)]).persist()
+    pts.count()
+    start = time.time()
+    assert Counter(r.n_neighbors for r in neighbors.neighbor_counts(pts, 0.1, "euclidean", 5).collect()) == {1: 40_000}
+    assert time.time() - start < 60         # the first three dimensions leave 800 million pairs
+
+
 def test_predictions_equal_the_rules_over_all_points(spark):
     """The first rule that holds decides: a cluster with enough neighbours, any cluster, enough noise, else noise."""
     points = crowds(2, 7)
