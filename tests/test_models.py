@@ -65,3 +65,12 @@ def test_a_document_that_stands_for_many_lines_counts_as_often(spark):
     assert abs(a.weights.sum() - 4 * 2 * 0.1 - (3 * 3 + 2 * 2)) < 1e-6         # every word of every line, and the smoothing
     online = topics.fit_lda(together, 4, k=2, optimizer="online", seed=3)
     assert online.weights.shape == (4, 2) and (online.weights > 0).all()
+
+
+def test_word_lists_that_stand_for_many_lines_count_as_often(spark):
+    lines = spark.createDataFrame([(1, ["b", "a", "a"]), (2, ["b", "a", "a"]), (3, ["c"]), (4, []), (5, [])], "line_id long, words array<string>")
+    kinds = features.distinct_word_lists(lines)
+    assert sorted((r["line_id"], r["n_lines"]) for r in kinds.collect()) == [(1, 2), (3, 1), (4, 2)]
+    assert {tuple(r) for r in features.word_counts(kinds, "n_lines").collect()} == {("a", 4), ("b", 2), ("c", 1)}
+    documents = topics.distinct_documents(topics.count_features(kinds, ["a", "b"])).collect()
+    assert sorted((r["line_id"], r["n_lines"]) for r in documents) == [(1, 2), (3, 3)]     # "c" is unknown, so three lines are empty
