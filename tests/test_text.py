@@ -125,3 +125,13 @@ def test_header_splits_each_line_once(spark):
     epochs = lines.select(syslog.parse_header("line", "2026-01-05 00:00:00")["epoch"].alias("epoch"))
     assert [r["epoch"] for r in epochs.collect()] == [None, 1767225599, None, None, None]
     assert epochs._jdf.queryExecution().optimizedPlan().toString().count("split(") <= 1
+
+
+def test_words_are_counted_within_their_line(spark):
+    from loglode.operators import features
+
+    lines = spark.createDataFrame([(1, ["b", "a", "b", "x", "b"]), (2, ["a"]), (3, []), (4, None)], "line_id long, words array<string>")
+    vocab = spark.createDataFrame([("a", 0), ("b", 1)], "term string, term_id int")
+    counts = features.count_vectors(lines, vocab)
+    assert sorted(tuple(r) for r in counts.collect()) == [(1, 0, 1), (1, 1, 3), (2, 0, 1)]
+    assert "Aggregate" not in counts._jdf.queryExecution().executedPlan().toString()
