@@ -4,6 +4,8 @@ import glob
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from loglode.operators.precursors import precursors
 from loglode.plans import jobs, log_queries
 
@@ -54,3 +56,13 @@ def test_saved_kinds_label_lines_of_a_later_day(spark, data_root, scratch):
     assert spark.read.text(f"{scratch}/out/TS").count() == spark.read.text(f"{scratch}/out/TSPlusLog").count() == 9
     assert spark.read.parquet(f"{scratch}/out/quarantine").count() == 2
     assert glob.glob(f"{scratch}/out/origin/*")
+
+
+def test_files_of_one_name_follow_each_other_line_by_line(spark, scratch):
+    for i in range(3):
+        spark.createDataFrame([(f"line {i}.{j}",) for j in range(4)], "value string").coalesce(1).write.mode("append").text(f"{scratch}/day={i % 2}")
+    numbered = log_queries.log_file_positions(spark, scratch, F.col("day").cast("string"))
+    rows = numbered.orderBy("position").collect()
+    assert [(r.position, r.file_path, r.file_line) for r in rows] == [(i, "0" if i < 8 else "1", i % 8) for i in range(12)]
+    assert {tuple(r.line for r in rows[i:i + 4]) for i in (0, 4, 8)} == {tuple(f"line {i}.{j}" for j in range(4)) for i in range(3)}
+    assert "SortMergeJoin" not in numbered._jdf.queryExecution().executedPlan().toString()      # lines stay where they are
