@@ -22,6 +22,10 @@ from loglode.streaming import jobs
 from loglode.streaming.sources import log_stream
 
 
+# A batch is dealt to a fixed number of tasks, so its size, not that of the backlog, bounds what one of them reads.
+INGEST_BATCH_BYTES = 512 * 1024 ** 2
+
+
 def _dirs(spark: SparkSession, name: str, work_dir: str | None) -> tuple[str, str]:
     root = work_dir or scratch_path(spark, name)
     return os.path.join(root, "out"), os.path.join(root, "checkpoint")
@@ -31,7 +35,8 @@ def stream_ingest_log_lines(spark: SparkSession, data_dir: str, work_dir: str |
                             as_of: str = log_queries.COLLECTED_AT) -> DataFrame:
     """Clean records of arriving lines, once per line_id, bad lines quarantined."""
     out, ckpt = _dirs(spark, "stream-ingest", work_dir)
-    jobs.ingest(log_stream(spark, f"{data_dir}/log_lines.parquet"), as_of, out, ckpt).awaitTermination()
+    lines = log_stream(spark, f"{data_dir}/log_lines.parquet", max_bytes_per_trigger=INGEST_BATCH_BYTES)
+    jobs.ingest(lines, as_of, out, ckpt).awaitTermination()
     return jobs.read_records(spark, out).select("line_id", "event_time", "host", "message", "received_at")
 
 

@@ -71,3 +71,13 @@ def test_named_streams_read_tables_saved_as_folders(spark, data_root, scratch):
     file = {r["line_id"] for r in stream_queries.stream_ingest_log_lines(spark, f"{data_root}/sf0.001").collect()}
     assert got == file | {-5} and len(file) > 1000
     assert "early-host" in {r["host"] for r in stream_queries.stream_first_seen_hosts(spark, scratch).collect()}
+
+
+def test_ingest_takes_a_backlog_in_batches_of_bounded_size(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, name) for name in ("in", "out", "ckpt"))
+    for i in range(3):
+        _write_batch(spark, src, f"part{i}", [(i, "f", _ts(28, 1), "Dec 28 00:59:00 host-a sshd[1]: Accepted key for root"),
+                                              (9, "f", _ts(28, 1), "Dec 28 00:59:30 host-a sshd[1]: delivered three times")])
+    jobs.ingest(log_stream(spark, src, max_bytes_per_trigger=1), AS_OF, out, ckpt).awaitTermination()
+    assert sorted(r["line_id"] for r in jobs.read_records(spark, out).collect()) == [0, 1, 2, 9]
+    assert len([name for name in os.listdir(os.path.join(out, "records")) if name.startswith("batch_id=")]) == 3
